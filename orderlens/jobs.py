@@ -16,7 +16,8 @@ from orderlens.columns import COST_COLUMNS
 from orderlens.operators import cleaning, distribution, profiling, quality
 from orderlens.operators.quantiles import exact_quantiles, quantiles_frame
 from orderlens.plans import charges, insights, pipeline, reports
-from orderlens.session import work_dir
+from orderlens.operators.upsert import upsert_into
+from orderlens.session import new_path, work_dir
 from orderlens.sources import tables
 
 
@@ -274,8 +275,15 @@ def order_level_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_shipping_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current version of each shipping charge."""
-    return _current_charges(spark, data_dir)
+    """Merge the freight bills into a current-charges table: the latest billed copy per charge."""
+    target = new_path(spark, "current_charges")
+    return upsert_into(spark, target, tables.shipping_charges(spark, data_dir), "charge_id", "billed_at")
+
+
+def upsert_line_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the export rows into a current-lines table: the latest exported copy per line."""
+    target = new_path(spark, "current_lines")
+    return upsert_into(spark, target, tables.supply_lines(spark, data_dir), "line_id", "exported_at")
 
 
 def charge_repeat_audit(spark: SparkSession, data_dir: str) -> DataFrame:
