@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.columns import COST_COLUMNS
 from orderlens.operators import cleaning, distribution, profiling, quality
 from orderlens.operators.quantiles import exact_quantiles, quantiles_frame
-from orderlens.plans import charges, insights, pipeline, reports
+from orderlens.plans import charges, ingest, insights, pipeline, reports
+from orderlens.sources import landed as landed_source
 from orderlens.operators.upsert import upsert_into
 from orderlens.session import new_path, work_dir
 from orderlens.sources import tables
@@ -327,3 +328,22 @@ def outliers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item-total outliers per category."""
     core = pipeline.core_lines(tables.supply_lines(spark, data_dir))
     return insights.outliers_by_category(cleaning.normalize_labels(core))
+
+
+# Landed CSV files -------------------------------------------------------------------------
+
+
+def ingest_landed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse every landed CSV file into typed order-line records and write the table."""
+    return ingest.ingest_landed_csv(tables.landed_files(spark, data_dir), new_path(spark, "landed_records"))
+
+
+def ingest_landed_csv_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the landed files exactly once, in arrival order, skipping redelivered names."""
+    ingester = ingest.IncrementalIngester(spark, new_path(spark, "landed_ingest"))
+    return ingester.run(tables.landed_files(spark, data_dir))
+
+
+def landed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: records, short records, missing cells, header check, redelivery."""
+    return landed_source.file_audit(tables.landed_files(spark, data_dir))

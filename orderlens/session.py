@@ -51,3 +51,40 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = new_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session's executors.
+
+    Steps that run Python on executors (Arrow-batched ``mapInPandas``) refer to functions of
+    the package by name. A cluster normally installs the package or passes it with
+    ``--py-files``; when the workers cannot import it, this zips the package into the work
+    folder once per application and adds it with ``addPyFile``.
+    """
+    import importlib.util
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    probe = sc.parallelize([0], 1).map(
+        lambda _: importlib.util.find_spec("orderlens") is not None
+    ).first()
+    if not probe:
+        from orderlens.sources.landed import _filesystem
+
+        path = os.path.join(work_dir(spark), f"_pyfiles-{uuid.uuid4().hex[:12]}", "orderlens.zip")
+        filesystem, inner = _filesystem(path)
+        filesystem.create_dir(os.path.dirname(inner), recursive=True)
+        with filesystem.open_output_stream(inner) as out, zipfile.ZipFile(out, "w") as zf:
+            for folder, _, files in os.walk(package_dir):
+                for name in files:
+                    if name.endswith(".py"):
+                        full = os.path.join(folder, name)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+        sc.addPyFile(path)
+    _SHIPPED.add(sc.applicationId)
