@@ -148,12 +148,14 @@ def parse_files(files: DataFrame) -> DataFrame:
     return files.select("file_id", "content").mapInPandas(_parse_files, _PARSED_SCHEMA)
 
 
+def _typed(c: str):
+    t = _TYPES[c]
+    return F.col(c) if t == "string" else F.col(c).try_cast(t)
+
+
 def typed_records(parsed: DataFrame) -> DataFrame:
     """Data records with each column converted to its type; text that is no number is null."""
-    cols = [F.col("file_id"), F.col("record_no")]
-    for c in RECORD_COLUMNS:
-        t = _TYPES[c]
-        cols.append(F.col(c) if t == "string" else F.col(c).try_cast(t).alias(c))
+    cols = [F.col("file_id"), F.col("record_no")] + [_typed(c).alias(c) for c in RECORD_COLUMNS]
     return parsed.where(F.col("record_no") >= 1).select(*cols)
 
 
@@ -173,7 +175,8 @@ def file_audit(landed: DataFrame) -> DataFrame:
     from pyspark.sql import Window
 
     parsed = parse_files(landed)
-    missing = sum(F.col(c).isNull().cast("int") for c in RECORD_COLUMNS)
+    # Missing after typing, as the records table holds them: text that is no number counts.
+    missing = sum(_typed(c).isNull().cast("int") for c in RECORD_COLUMNS)
     header_width = F.max(F.when(F.col("record_no") == 0, F.col("n_fields"))).over(
         Window.partitionBy("file_id")
     )
