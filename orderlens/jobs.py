@@ -11,11 +11,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.columns import COST_COLUMNS
 from orderlens.operators import cleaning, distribution, profiling, quality
 from orderlens.operators.quantiles import exact_quantiles, quantiles_frame
-from orderlens.plans import charges, ingest, insights, pipeline, reports
+from orderlens.operators import approximate
+from orderlens.plans import charges, exports, ingest, insights, pipeline, reports
 from orderlens.sources import landed as landed_source
 from orderlens.operators.upsert import upsert_into
 from orderlens.session import new_path, work_dir
@@ -347,3 +349,51 @@ def ingest_landed_csv_incremental(spark: SparkSession, data_dir: str) -> DataFra
 def landed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file: records, short records, missing cells, header check, redelivery."""
     return landed_source.file_audit(tables.landed_files(spark, data_dir))
+
+
+# Approximate statistics -------------------------------------------------------------------
+
+
+def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of the core cost columns, rank error within 0.0001 of n."""
+    core = pipeline.core_lines(tables.supply_lines(spark, data_dir))
+    return approximate.approx_quantiles(core, COST_COLUMNS, approximate.APPROX_QUANTILES)
+
+
+def approx_caps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate caps and high-cost threshold with the rows above each."""
+    return approximate.approx_caps(pipeline.uncapped_lines(tables.supply_lines(spark, data_dir)))
+
+
+def approx_distinct_orders_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact lines and approximate distinct orders per order month of the cleaned table."""
+    cleaned = _cleaned(spark, data_dir).where(F.col("order_year").isNotNull() & F.col("order_month").isNotNull())
+    keys = ["order_year", "order_month"]
+    return approximate.approx_distinct_by(cleaned, keys, "order_id", "approx_orders").orderBy(*keys)
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products holding at least one percent of the cleaned lines, with their line counts."""
+    return approximate.frequent_values(_cleaned(spark, data_dir), "product_id", 0.01, "est_lines").orderBy(
+        F.desc("est_lines"), "product_id"
+    )
+
+
+# Outputs of the cleaned table ---------------------------------------------------------------
+
+
+def sample_cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible uniform sample of a thousand cleaned lines."""
+    return exports.sample_rows(_cleaned(spark, data_dir))
+
+
+def export_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the cleaned table, write it as UTF-8 CSV and return the export read back."""
+    published = clean_order_lines(spark, data_dir)
+    return exports.export_csv(published, new_path(spark, "cleaned_order_lines_csv"))
+
+
+def write_dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the six dashboard report CSVs from the published cleaned table; rows per report."""
+    published = clean_order_lines(spark, data_dir)
+    return exports.write_dashboard_reports(published, new_path(spark, "dashboard_reports"))
