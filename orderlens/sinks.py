@@ -22,10 +22,12 @@ def _new_version() -> str:
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def publish_table(df: DataFrame, root: str, fmt: str = "parquet", **options: str) -> DataFrame:
+def publish_table(
+    df: DataFrame, root: str, fmt: str = "parquet", version_suffix: str = "", **options: str
+) -> DataFrame:
     """Write ``df`` as a new version of the table at ``root`` and return the written rows."""
     spark = df.sparkSession
-    version = _new_version()
+    version = _new_version() + version_suffix
     path = os.path.join(root, version)
     df.write.format(fmt).options(**options).mode("errorifexists").save(path)
     spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append").text(
