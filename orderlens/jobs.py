@@ -17,7 +17,7 @@ from orderlens.columns import COST_COLUMNS
 from orderlens.operators import cleaning, distribution, profiling, quality
 from orderlens.operators.quantiles import exact_quantiles, quantiles_frame
 from orderlens.operators import approximate
-from orderlens.plans import charges, exports, ingest, insights, pipeline, reports
+from orderlens.plans import charges, exports, ingest, insights, late_risk, pipeline, reports
 from orderlens.sources import landed as landed_source
 from orderlens.operators.upsert import upsert_into
 from orderlens.session import new_path, work_dir
@@ -397,3 +397,29 @@ def write_dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the six dashboard report CSVs from the published cleaned table; rows per report."""
     published = clean_order_lines(spark, data_dir)
     return exports.write_dashboard_reports(published, new_path(spark, "dashboard_reports"))
+
+
+# Late-delivery risk ---------------------------------------------------------------------
+
+
+def late_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the late-risk model on lines before 2024, score 2024 lines and record the AUC.
+
+    The scores are written to the work folder with the AUC beside them (``auc.json``), and
+    the scored rows are returned.
+    """
+    import json
+    import logging
+
+    cleaned = _cleaned(spark, data_dir)
+    model = late_risk.fit(cleaned)
+    out = new_path(spark, "late_risk")
+    scored = late_risk.score(model, cleaned)
+    scored.write.mode("errorifexists").parquet(f"{out}/scores")
+    written = spark.read.parquet(f"{out}/scores")
+    auc = late_risk.area_under_roc(written)
+    spark.createDataFrame([(json.dumps({"area_under_roc": auc}),)], "value string").coalesce(1).write.text(
+        f"{out}/metrics"
+    )
+    logging.getLogger(__name__).info("late-risk model: area under ROC %.4f on scored lines", auc)
+    return written.select("line_id", "exported_at", "p_late")
