@@ -309,6 +309,11 @@ def shipping_mode_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.shipping_mode_tradeoff(_cleaned(spark, data_dir), _current_charges(spark, data_dir))
 
 
+def carrier_cost_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freight billed per shipping mode and carrier, per order and as a share of the mode."""
+    return insights.carrier_cost_by_mode(_cleaned(spark, data_dir), _current_charges(spark, data_dir))
+
+
 def referential_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown products, mismatched categories and orphan charges."""
     return insights.referential_checks(

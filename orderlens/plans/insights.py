@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.numeric import money_sum, safe_divide
+from orderlens.functions.text import strip_ws
 from orderlens.operators.distribution import iqr_fences
 from orderlens.operators.joins import broadcast_if_small
 from orderlens.plans.charges import shipping_cost_per_order
@@ -160,3 +161,42 @@ def outliers_by_category(normalized: DataFrame) -> DataFrame:
     ).withColumn(
         "outlier_pct", F.col("n_outliers").cast("double") * F.lit(100.0) / F.col("n_lines").cast("double")
     ).orderBy("category_name")
+
+
+def carrier_cost_by_mode(cleaned: DataFrame, current: DataFrame) -> DataFrame:
+    """Per shipping mode and carrier: orders billed, freight amount, amount per order, share.
+
+    An order's mode is the mode shared by all its lines (mixed or null modes are left out).
+    Charges are first reduced to one row per order and carrier, so the shuffle join on
+    order_id carries two small per-order tables; ``share_pct`` is the carrier's part of the
+    mode's billed amount.
+    """
+    orders = (
+        cleaned.groupBy("order_id")
+        .agg(
+            F.count_if(F.col("shipping_mode").isNull()).alias("null_modes"),
+            F.min("shipping_mode").alias("mode_lo"),
+            F.max("shipping_mode").alias("mode_hi"),
+        )
+        .where((F.col("null_modes") == 0) & (F.col("mode_lo") == F.col("mode_hi")))
+        .select("order_id", F.col("mode_lo").alias("shipping_mode"))
+    )
+    per_carrier = (
+        current.withColumn("carrier_key", F.lower(strip_ws(F.col("carrier"))))
+        .groupBy("order_id", "carrier_key")
+        .agg(money_sum("amount").alias("amount"))
+    )
+    joined = orders.join(per_carrier, "order_id", "inner")
+    per_pair = joined.groupBy("shipping_mode", "carrier_key").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        money_sum("amount").alias("amount_sum"),
+    )
+    mode_total = F.sum("amount_sum").over(Window.partitionBy("shipping_mode"))
+    return per_pair.select(
+        "shipping_mode",
+        "carrier_key",
+        "n_orders",
+        "amount_sum",
+        (F.col("amount_sum") / F.col("n_orders").cast("double")).alias("avg_amount_per_order"),
+        safe_divide(F.col("amount_sum") * F.lit(100.0), mode_total).alias("share_pct"),
+    ).orderBy("shipping_mode", "carrier_key")

@@ -416,3 +416,21 @@ PRODUCT_PROFIT_RANKING_SQL = with_cleaned(f"""
 )
 SELECT r.rank, r.product_id, c.product_name, r.n_lines, r.item_total_sum, r.profit_sum
 FROM ranked r LEFT JOIN product_catalog c USING (product_id) WHERE r.rank <= 20""")
+
+CARRIER_COST_BY_MODE_SQL = with_cleaned(f""",
+{_CURRENT_CHARGES},
+orders AS (
+  SELECT order_id, min(shipping_mode) AS shipping_mode FROM cleaned GROUP BY order_id
+  HAVING count(*) FILTER (WHERE shipping_mode IS NULL) = 0 AND min(shipping_mode) = max(shipping_mode)
+),
+per_carrier AS (
+  SELECT order_id, lower({_strip('carrier')}) AS carrier_key, {_money_sum('amount')} AS amount
+  FROM current_charges GROUP BY 1, 2
+),
+per_pair AS (
+  SELECT o.shipping_mode, c.carrier_key, CAST(count(*) AS BIGINT) AS n_orders, {_money_sum('c.amount')} AS amount_sum
+  FROM orders o JOIN per_carrier c USING (order_id) GROUP BY 1, 2
+)
+SELECT shipping_mode, carrier_key, n_orders, amount_sum, amount_sum / n_orders AS avg_amount_per_order,
+  amount_sum * 1e2 / nullif(sum(amount_sum) OVER (PARTITION BY shipping_mode), 0) AS share_pct
+FROM per_pair""")

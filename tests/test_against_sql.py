@@ -51,6 +51,7 @@ CASES = {
     "carrier_charge_summary": (jobs.carrier_charge_summary, sql.CARRIER_CHARGE_SUMMARY_SQL),
     "high_shipping_share": (jobs.high_shipping_share, sql.HIGH_SHIPPING_SHARE_SQL),
     "shipping_mode_tradeoff": (jobs.shipping_mode_tradeoff, sql.SHIPPING_MODE_TRADEOFF_SQL),
+    "carrier_cost_by_mode": (jobs.carrier_cost_by_mode, sql.CARRIER_COST_BY_MODE_SQL),
     "referential_checks": (jobs.referential_checks, sql.REFERENTIAL_CHECKS_SQL),
     "catalog_price_drift": (jobs.catalog_price_drift, sql.CATALOG_PRICE_DRIFT_SQL),
     "product_profit_ranking": (jobs.product_profit_ranking, sql.PRODUCT_PROFIT_RANKING_SQL),
