@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.storage import open_store, qualified
+
 # Settings the jobs are written for; a cluster profile may override the sizes.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -53,6 +55,16 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def fixed_partitions(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed in the work folder, with the same rows in the same partitions.
+
+    Later jobs over the result see each partition under the same number and in the same
+    order, which a re-run shuffle or a re-read table does not promise.
+    """
+    work_dir(df.sparkSession)  # a local session without the setting gets its folder here
+    return df.checkpoint()
+
+
 _SHIPPED: set[str] = set()
 
 
@@ -75,10 +87,10 @@ def ship_package(spark: SparkSession) -> None:
         lambda _: importlib.util.find_spec("orderlens") is not None
     ).first()
     if not probe:
-        from orderlens.sources.landed import _filesystem
-
-        path = os.path.join(work_dir(spark), f"_pyfiles-{uuid.uuid4().hex[:12]}", "orderlens.zip")
-        filesystem, inner = _filesystem(path)
+        path = qualified(
+            spark, os.path.join(work_dir(spark), f"_pyfiles-{uuid.uuid4().hex[:12]}", "orderlens.zip")
+        )
+        filesystem, inner = open_store(path)
         filesystem.create_dir(os.path.dirname(inner), recursive=True)
         with filesystem.open_output_stream(inner) as out, zipfile.ZipFile(out, "w") as zf:
             for folder, _, files in os.walk(package_dir):
