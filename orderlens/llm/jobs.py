@@ -9,7 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import decontamination, language_id, line_dedup, quality_rules
+from orderlens.llm import (
+    decontamination,
+    html_text,
+    language_id,
+    line_dedup,
+    packing,
+    quality_rules,
+    secret_scan,
+    warc,
+)
 from orderlens.sources.tables import read_table
 
 
@@ -41,3 +50,30 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.quality_verdicts(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and list their records as read back."""
+    pages = read_table(spark, data_dir, "pages")
+    records = pages.select(
+        F.col("page_id").alias("id"), F.col("url").alias("uri"), F.col("html").cast("binary").alias("payload")
+    )
+    read = warc.read_archives(warc.write_archives(records), with_payload=False)
+    return read.select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its main text without menus, adverts, footers and markup."""
+    return html_text.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into training sequences of 512 to 4096 tokens."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the secrets found by pattern and by the learned model."""
+    return secret_scan.secret_summary(read_table(spark, data_dir, "documents"))
