@@ -14,6 +14,7 @@ from orderlens.llm import (
     html_text,
     language_id,
     line_dedup,
+    near_duplicates,
     packing,
     quality_rules,
     secret_scan,
@@ -77,3 +78,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the secrets found by pattern and by the learned model."""
     return secret_scan.secret_summary(read_table(spark, data_dir, "documents"))
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the group of near duplicates it belongs to, and whether it is the one kept."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
