@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Month 1-12 and day 1-31 with one or two digits, four-digit year, hour 0-23, two-digit minute.
 EXPORT_DATE_PATTERN = (
-    r"^(0?[1-9]|1[0-2])/(0?[1-9]|[12][0-9]|3[01])/([0-9]{4}) ([01]?[0-9]|2[0-3]):([0-5][0-9])$"
+    r"^(0?[1-9]|1[0-2])/(0?[1-9]|[12][0-9]|3[01])/([0-9]{4}) ([01]?[0-9]|2[0-3]):([0-5][0-9])\z"
 )
 
 

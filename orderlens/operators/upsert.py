@@ -21,8 +21,10 @@ def latest_per_key(df: DataFrame, key: str, version_col: str) -> DataFrame:
     a final aggregate, so heavily re-exported keys are combined before the shuffle.
     """
     cols = df.columns
+    # Zone-less times are compared as they stand, whatever the session's time zone.
+    epoch = F.lit("1970-01-01").cast(df.schema[version_col].dataType)
     order_key = F.struct(
-        (-F.unix_micros(F.col(version_col).cast("timestamp"))).alias("__neg_version"),
+        (epoch - F.col(version_col)).alias("__neg_version"),
         *[F.col(c) for c in cols],
     )
     picked = df.groupBy(key).agg(F.min(order_key).alias("__row"))

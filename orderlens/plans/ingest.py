@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from orderlens.sinks import publish_table
 from orderlens.sources import landed as landed_source
+from orderlens.storage import exists
 
 LEDGER_SCHEMA = "file_id bigint, file_name string, landed_at timestamp_ntz, accepted boolean"
 
@@ -47,10 +48,9 @@ class IncrementalIngester:
 
     def committed_batches(self) -> list[str]:
         """Ids of the committed batches (one per processed landing day, a bounded list)."""
-        try:
-            rows = self.spark.read.text(self._path("_commits")).distinct().collect()
-        except Exception:  # nothing committed yet
+        if not exists(self.spark, self._path("_commits")):  # nothing committed yet
             return []
+        rows = self.spark.read.text(self._path("_commits")).distinct().collect()
         return sorted(r.value for r in rows)
 
     def _read(self, kind: str, schema: str | None = None) -> DataFrame | None:

@@ -70,7 +70,9 @@ def shipping_mode_tradeoff(cleaned: DataFrame, current: DataFrame, baseline: str
         "n_orders",
         "avg_shipping_cost",
         "avg_delivery_days",
-        (F.lit(100.0) * (F.lit(1.0) - safe_divide(F.col("avg_shipping_cost"), base_cost))).alias("cost_saving_pct"),
+        F.when(is_base, F.lit(0.0))
+        .otherwise(F.lit(100.0) * (F.lit(1.0) - safe_divide(F.col("avg_shipping_cost"), base_cost)))
+        .alias("cost_saving_pct"),
         (F.col("avg_delivery_days") - base_days).alias("extra_days"),
     ).orderBy("shipping_mode")
 

@@ -9,13 +9,16 @@ money add decimals, as the Spark jobs do, so both sides agree to the last digit.
 from __future__ import annotations
 
 from orderlens.columns import RAW_COLUMNS
-from orderlens.functions.dates import EXPORT_DATE_PATTERN
 from orderlens.functions.missing import NA_TOKENS
 
 _WS = r"[\t\n\x{0b}\x{0c}\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)
 
 
+# Month/day/year hour:minute as the export writes it.
+EXPORT_DATE = "(0?[1-9]|1[0-2])/(0?[1-9]|[12][0-9]|3[01])/[0-9]{4} ([01]?[0-9]|2[0-3]):[0-5][0-9]"
+
+
 def _strip(x: str) -> str:
     return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
 
@@ -28,7 +31,7 @@ def _title(x: str) -> str:
 
 
 def _parse(x: str) -> str:
-    return f"CASE WHEN regexp_matches({x}, '{EXPORT_DATE_PATTERN}') THEN try_strptime({x}, '%m/%d/%Y %H:%M') END"
+    return f"CASE WHEN regexp_full_match({x}, '{EXPORT_DATE}') THEN try_strptime({x}, '%m/%d/%Y %H:%M') END"
 
 
 def _money_sum(x: str) -> str:

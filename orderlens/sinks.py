@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.storage import exists
+
 _LOG = "_versions"
 
 
@@ -38,10 +40,9 @@ def publish_table(
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Folder of the latest published version of the table at ``root``, or None."""
-    try:
-        row = spark.read.text(os.path.join(root, _LOG)).agg(F.max("value")).first()
-    except Exception:  # no version published yet
+    if not exists(spark, os.path.join(root, _LOG)):  # no version published yet
         return None
+    row = spark.read.text(os.path.join(root, _LOG)).agg(F.max("value")).first()
     return None if row[0] is None else os.path.join(root, row[0])
 
 

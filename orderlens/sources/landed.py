@@ -1,7 +1,7 @@
 """Landed CSV files: land each delivery as a file, parse it by header, type the records.
 
 A delivery arrives as one row of ``landed_files`` holding the whole Latin-1 file. Landing
-writes each content to ``<root>/file_id=<id>/<file_name>`` (executors write their own files
+writes each content to ``<root>/file_id=<id>/landed-<file_name>`` (executors write their own files
 to the shared folder), and Spark's ``binaryFile`` source reads the landed files back, one file
 per record of the scan, so the work spreads over the cluster by file.
 
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from orderlens.columns import LANDED_HEADERS, RAW_COLUMNS
 from orderlens.functions.missing import NA_TOKENS
 from orderlens.session import ship_package
+from orderlens.storage import exists, open_store, qualified
 
 RECORD_COLUMNS = list(LANDED_HEADERS.values())
 _TYPES = dict(RAW_COLUMNS)
@@ -39,27 +40,20 @@ RECORDS_SCHEMA = "file_id bigint, record_no int, " + ", ".join(
 )
 
 
-def _filesystem(path: str):
-    """A pyarrow filesystem and the path inside it, for local paths and URIs alike."""
-    from pyarrow import fs
-
-    if path.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
-    if "://" not in path:
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(path)
+# Spark hides files whose names start with an underscore or a dot, so landed names get a prefix.
+_PREFIX = "landed-"
 
 
 def _write_files(root: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = _filesystem(root)
+        filesystem, base = open_store(root)
         for pdf in batches:
             paths = []
             for file_id, name, content in zip(pdf["file_id"], pdf["file_name"], pdf["content"]):
                 folder = f"{base}/file_id={int(file_id)}"
                 filesystem.create_dir(folder, recursive=True)
                 # Same id, same bytes: a retried task rewrites the same file.
-                path = f"{folder}/{os.path.basename(name)}"
+                path = f"{folder}/{_PREFIX}{os.path.basename(name)}"
                 with filesystem.open_output_stream(path) as out:
                     out.write(bytes(content))
                 paths.append(path)
@@ -69,28 +63,28 @@ def _write_files(root: str):
 
 
 def land_files(landed: DataFrame, root: str) -> None:
-    """Write each landed content as ``<root>/file_id=<id>/<file_name>``."""
+    """Write each landed content as ``<root>/file_id=<id>/landed-<file_name>``."""
     ship_package(landed.sparkSession)
     written = landed.select("file_id", "file_name", "content").mapInPandas(
-        _write_files(root), "file_id bigint, path string"
+        _write_files(qualified(landed.sparkSession, root)), "file_id bigint, path string"
     )
     written.write.format("noop").mode("overwrite").save()
 
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
     """The landed files under ``root`` as (file_id, file_name, content)."""
-    filesystem, base = _filesystem(root)
-    if filesystem.get_file_info(base).type.name == "NotFound":  # nothing was landed
+    if not exists(spark, root):  # nothing was landed
         return spark.createDataFrame([], "file_id bigint, file_name string, content binary")
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(root)
+    files = spark.read.format("binaryFile").load(root)
     return files.select(
         F.col("file_id").cast("bigint").alias("file_id"),
-        F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
+        F.regexp_extract("path", f"/{_PREFIX}([^/]*)$", 1).alias("file_name"),
         "content",
     )
 
 
 def _parse_text(file_id: int, text: str, out: dict[str, list]) -> None:
+    csv.field_size_limit(2**31 - 1)  # a field may be as long as a file
     reader = csv.reader(io.StringIO(text, newline=""))
     header = next(reader, [])
     expected = set(LANDED_HEADERS)

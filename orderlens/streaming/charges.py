@@ -1,83 +1,38 @@
 """Running freight-bill totals per order, as bills stream in.
 
-Each order's state holds its charges, one current version per charge_id (the latest billed
-copy; ties broken by the whole row, as in the batch merge). A correction replaces the earlier
-amount and an exact repeat changes nothing. The state lives in Spark's state store, keyed by
-order_id (``applyInPandasWithState``), so it is checkpointed with the query and restored on
-restart; each micro-batch emits the new totals of the orders it touched, and those replace
-their rows in the result table.
+Each micro-batch appends the latest copy of every charge it holds to an update log. Readers take
+the current version of each charge over the whole log and total those per order, so a
+correction replaces the earlier copy even when it moves the charge to another order. Taking the
+latest copy is idempotent: exact repeats, replayed micro-batches and late bills change nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from orderlens.session import ship_package
-from orderlens.streaming.results import KeyedResultTable
+from orderlens.operators.upsert import latest_per_key
+from orderlens.streaming.results import append_batch, read_log, sum_decimal
 
 TOTALS_SCHEMA = "order_id bigint, n_charges bigint, amount_sum double, last_billed_at timestamp_ntz"
-_STATE_SCHEMA = "charges string"
-_COLUMNS = ["charge_id", "order_id", "charge_type", "carrier", "amount", "billed_at", "invoice_ref"]
-
-
-def _order_key(row: dict) -> tuple:
-    """Sort key of a charge version: latest billed first, then the row ascending, nulls first."""
-    billed = pd.Timestamp(row["billed_at"]).value
-    rest = tuple((v is not None and v == v, v) if v is not None else (False, None) for v in
-                 (row[c] for c in _COLUMNS))
-    return (-billed, rest)
-
-
-def _update_orders(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    import json
-
-    (order_id,) = key
-    current: dict[str, dict] = {}
-    if state.exists:
-        current = json.loads(state.get[0])
-    for pdf in batches:
-        for row in pdf.to_dict("records"):
-            row = {c: (None if (isinstance(v, float) and v != v) else v) for c, v in row.items()}
-            row["billed_at"] = pd.Timestamp(row["billed_at"]).isoformat()
-            cid = str(row["charge_id"])
-            old = current.get(cid)
-            if old is None or _order_key(row) < _order_key(old):
-                current[cid] = row
-    state.update((json.dumps(current),))
-    amounts = [r["amount"] for r in current.values() if r["amount"] is not None]
-    last = max(pd.Timestamp(r["billed_at"]) for r in current.values())
-    yield pd.DataFrame(
-        {
-            "order_id": [int(order_id)],
-            "n_charges": [len(current)],
-            "amount_sum": [float(sum(amounts)) if amounts else 0.0],
-            "last_billed_at": [last.to_pydatetime()],
-        }
-    )
-
-
-def charge_totals_stream(charges: DataFrame) -> DataFrame:
-    """Per touched order, its totals over the current version of each of its charges."""
-    ship_package(charges.sparkSession)
-    return charges.select(*_COLUMNS).groupBy("order_id").applyInPandasWithState(
-        _update_orders, TOTALS_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+_CHARGES_SCHEMA = (
+    "charge_id bigint, order_id bigint, charge_type string, carrier string, amount double, "
+    "billed_at timestamp_ntz, invoice_ref string"
+)
+_COLUMNS = [field.split(" ")[0] for field in _CHARGES_SCHEMA.split(", ")]
 
 
 def start_charge_totals(
     charges: DataFrame, result_root: str, checkpoint: str, available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep per-order charge totals in the result table at ``result_root``."""
-    spark = charges.sparkSession
-    table = KeyedResultTable(spark, result_root, ["order_id"], TOTALS_SCHEMA)
-    writer = charge_totals_stream(charges).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(lambda batch, batch_id: table.apply(batch, batch_id))
+    """Keep the current charges in the update log at ``result_root``."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        append_batch(latest_per_key(batch, "charge_id", "billed_at"), result_root, batch_id)
+
+    rows = charges.select(*_COLUMNS).withColumn("billed_at", F.col("billed_at").cast("timestamp_ntz"))
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     if available_now:
         writer = writer.trigger(availableNow=True)
     else:
@@ -86,5 +41,13 @@ def start_charge_totals(
 
 
 def read_charge_totals(spark: SparkSession, result_root: str) -> DataFrame:
-    """The per-order totals table."""
-    return KeyedResultTable(spark, result_root, ["order_id"], TOTALS_SCHEMA).read()
+    """Per order: its current charges, their total amount and the last billing time."""
+    log = read_log(spark, result_root, _CHARGES_SCHEMA)
+    if log is None:
+        return spark.createDataFrame([], TOTALS_SCHEMA)
+    current = latest_per_key(log.select(*_COLUMNS), "charge_id", "billed_at")
+    return current.groupBy("order_id").agg(
+        F.count("*").alias("n_charges"),
+        F.coalesce(sum_decimal("amount").cast("double"), F.lit(0.0)).alias("amount_sum"),
+        F.max("billed_at").alias("last_billed_at"),
+    )

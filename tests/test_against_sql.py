@@ -14,7 +14,7 @@ import pytest
 from orderlens import jobs
 from orderlens.plans import reference_sql as sql
 
-from conftest import assert_same_rows, data_root, duck_for
+from comparing import assert_same_rows, data_root, duck_for
 
 CASES = {
     "standardize_missing": (jobs.standardize_missing, sql.STANDARDIZE_MISSING_SQL),

@@ -15,7 +15,7 @@ from orderlens.plans.ingest import IncrementalIngester, ingest_landed_csv
 from orderlens.session import new_path
 from orderlens.sources import landed
 
-from conftest import data_root
+from comparing import data_root
 
 HEADERS = list(LANDED_HEADERS)
 LANDED_SCHEMA = "file_id bigint, file_name string, landed_at timestamp_ntz, encoding string, content binary"

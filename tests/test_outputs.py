@@ -14,7 +14,7 @@ from orderlens.operators import approximate
 from orderlens.plans import exports
 from orderlens.session import new_path
 
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 
 
 def _rank_ok(values: np.ndarray, v: float, q: float, tol: float) -> bool:

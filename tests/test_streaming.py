@@ -42,11 +42,12 @@ def test_charge_totals_apply_corrections_across_restarts(spark):
     _land(spark, landing, "b", [
         (1, 10, "freight", "Acme", 6.0, _t(3), "i1c"),
         (4, 11, "credit", "Zeta", -2.5, _t(3, 2), "i4"),
+        (2, 12, "handling", "Acme", 3.0, _t(4), "i2c"),  # moved to another order
     ])
     _run(spark, landing, result, checkpoint)
     _run(spark, landing, result, checkpoint)  # nothing new: no change
     got = {r.order_id: (r.n_charges, r.amount_sum, r.last_billed_at) for r in charge_streams.read_charge_totals(spark, result).collect()}
-    assert got == {10: (2, 6.0, _t(3)), 11: (2, 5.0, _t(3, 2))}
+    assert got == {10: (1, 6.0, _t(3)), 11: (2, 5.0, _t(3, 2)), 12: (1, 3.0, _t(4))}
 
 
 def test_keyed_table_ignores_replays_and_unfinished_writes(spark):
