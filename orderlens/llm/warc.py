@@ -147,7 +147,7 @@ def _write(root: str, date: str, archive_bytes: int):
             else:
                 sample.append(record)
                 sampled += len(record)
-                if sampled >= SAMPLE_BYTES:
+                if sampled >= min(SAMPLE_BYTES, archive_bytes):
                     archive, sample = _Archive(root, sample), []
             if size >= archive_bytes and archive is not None:
                 yield archive.close()
