@@ -12,6 +12,18 @@ from pyspark.sql.types import StructType
 from orderlens.session import ship_package
 
 
+# Texts go to Python in small batches: Spark's cost of sending one grows faster than its size.
+BATCH_ROWS = 1000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Let the session's executors run this package on small batches of rows."""
+    ship_package(spark)
+    if not 0 < int(spark.conf.get(_BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_ROWS))
+
+
 def utf8(column: str) -> Column:
     """The column's text as UTF-8 bytes; Python's bytes methods treat only ASCII specially."""
     return F.col(column).cast("binary")
@@ -23,7 +35,7 @@ def struct_udf(function: Callable, schema: str):
     ``function`` gets one Python list per argument and returns one list per field, of the
     same length.
     """
-    ship_package(SparkSession.active())
+    _prepare(SparkSession.active())
     fields = _arrow_schema(schema)
 
     def apply(*arguments: pa.Array) -> pa.Array:
@@ -44,7 +56,7 @@ def map_partitions(df: DataFrame, function: Callable, schema: str) -> DataFrame:
 
     It yields one list per column of ``schema`` for each batch of rows that it makes.
     """
-    ship_package(df.sparkSession)
+    _prepare(df.sparkSession)
     fields = _arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
