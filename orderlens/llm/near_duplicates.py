@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.texts import map_partitions, rows_of, struct_udf
+from orderlens.operators.joins import broadcast_if_small
 from orderlens.session import materialize
 
 SHINGLE_WORDS = 5
@@ -212,7 +213,7 @@ def near_duplicate_groups(documents: DataFrame, min_percent: int = 85) -> DataFr
     members = materialize(_bucket_members(classes), "bucket-members")
     needed = materialize(members.select("doc", "text_id").distinct(), "compared")
     full = struct_udf(lambda texts: ([shingles(t).tobytes() for t in texts],), "shingles binary")
-    sets = rows.join(needed, ["doc", "text_id"]).select("doc", "text_id", full("text")["shingles"].alias("shingles"))
+    sets = rows.join(broadcast_if_small(needed), ["doc", "text_id"]).select("doc", "text_id", full("text")["shingles"].alias("shingles"))
     group = ["bucket", "part_a", "part_b"]
     compared = (
         members.join(materialize(sets, "shingle-sets"), ["doc", "text_id"])
