@@ -17,7 +17,7 @@ from orderlens.columns import COST_COLUMNS
 from orderlens.operators import cleaning, distribution, profiling, quality
 from orderlens.operators.quantiles import exact_quantiles, quantiles_frame
 from orderlens.operators import approximate
-from orderlens.plans import charges, exports, ingest, insights, late_risk, pipeline, reports
+from orderlens.plans import charges, exports, ingest, insights, late_risk, pipeline, prepared, reports
 from orderlens.sources import landed as landed_source
 from orderlens.operators.upsert import upsert_into
 from orderlens.session import new_path, work_dir
@@ -25,7 +25,11 @@ from orderlens.sources import tables
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline.cleaned_lines(tables.supply_lines(spark, data_dir))
+    return prepared.cleaned_lines(spark, tables.table_path(data_dir, "supply_lines"))
+
+
+def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prepared.prepared_lines(spark, tables.table_path(data_dir, "supply_lines"))
 
 
 def _current_charges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +63,7 @@ def parse_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows with the uncapped cost metrics."""
-    return pipeline.uncapped_lines(tables.supply_lines(spark, data_dir))
+    return pipeline.uncapped_lines(clean_lines_core(spark, data_dir))
 
 
 def cap_and_flag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,24 +74,24 @@ def cap_and_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and publish the cleaned table; returns the published rows."""
     root = os.path.join(work_dir(spark), "cleaned_order_lines")
-    return pipeline.clean_order_lines(tables.supply_lines(spark, data_dir), root)
+    return pipeline.publish_cleaned(_cleaned(spark, data_dir), root)
 
 
 def exact_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quantiles of the cost columns of the core rows."""
-    core = pipeline.core_lines(tables.supply_lines(spark, data_dir))
+    core = _prepared(spark, data_dir)
     return quantiles_frame(spark, exact_quantiles(core, COST_COLUMNS, [0.25, 0.5, 0.75, 0.95, 0.99]))
 
 
 def iqr_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost outliers of the core rows by the three-IQR fences."""
-    core = pipeline.core_lines(tables.supply_lines(spark, data_dir))
+    core = _prepared(spark, data_dir)
     return distribution.iqr_outlier_rows(core, COST_COLUMNS, ["line_id", "exported_at"])
 
 
 def iqr_outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outlier counts and fences of the cost columns."""
-    core = pipeline.core_lines(tables.supply_lines(spark, data_dir))
+    core = _prepared(spark, data_dir)
     return distribution.iqr_outlier_summary(core, COST_COLUMNS)
 
 
@@ -136,24 +140,20 @@ def profile_describe_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-column profile of the raw export (side outputs on the returned profile object)."""
-    return profiling.profile_raw_lines(tables.supply_lines(spark, data_dir)).columns
+    """Per-column profile of the raw export; shape, repeats and costs are written beside it."""
+    return profiling.write_raw_profile(tables.supply_lines(spark, data_dir), new_path(spark, "raw_profile"))
 
 
 def describe_derived_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of unit cost, row margin and discount amount."""
-    metrics = pipeline.uncapped_lines(tables.supply_lines(spark, data_dir))
+    metrics = _prepared(spark, data_dir)
     return distribution.describe(metrics, ["cost_per_unit", "profit_margin_pct", "discount_amount"])
 
 
 def value_counts_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequencies of shipping modes and markets, and of the two flags."""
-    raw = tables.supply_lines(spark, data_dir)
-    metrics = pipeline.uncapped_lines(raw)
-    cleaned = pipeline.cap_and_flag(metrics)
-    labels = reports.value_counts(metrics, ["shipping_mode", "market"])
-    flags = reports.value_counts(cleaned, ["high_cost_flag", "high_discount_flag"])
-    return labels.unionByName(flags)
+    columns = ["shipping_mode", "market", "high_cost_flag", "high_discount_flag"]
+    return reports.value_counts(_cleaned(spark, data_dir), columns)
 
 
 def missing_value_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,8 +333,7 @@ def product_profit_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outliers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item-total outliers per category."""
-    core = pipeline.core_lines(tables.supply_lines(spark, data_dir))
-    return insights.outliers_by_category(cleaning.normalize_labels(core))
+    return insights.outliers_by_category(_prepared(spark, data_dir))
 
 
 # Landed CSV files -------------------------------------------------------------------------
@@ -361,13 +360,13 @@ def landed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of the core cost columns, rank error within 0.0001 of n."""
-    core = pipeline.core_lines(tables.supply_lines(spark, data_dir))
+    core = _prepared(spark, data_dir)
     return approximate.approx_quantiles(core, COST_COLUMNS, approximate.APPROX_QUANTILES)
 
 
 def approx_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate caps and high-cost threshold with the rows above each."""
-    return approximate.approx_caps(pipeline.uncapped_lines(tables.supply_lines(spark, data_dir)))
+    return approximate.approx_caps(_prepared(spark, data_dir))
 
 
 def approx_distinct_orders_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,19 +388,22 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible uniform sample of a thousand cleaned lines."""
-    return exports.sample_rows(_cleaned(spark, data_dir))
+    lines = prepared.keyed_cleaned_lines(spark, tables.table_path(data_dir, "supply_lines"))
+    return exports.sample_rows(lines, key=pipeline.ROW_KEY)
 
 
 def export_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the cleaned table, write it as UTF-8 CSV and return the export read back."""
-    published = clean_order_lines(spark, data_dir)
-    return exports.export_csv(published, new_path(spark, "cleaned_order_lines_csv"))
+    """Validate the cleaned table, write it as UTF-8 CSV and return the export read back."""
+    cleaned = _cleaned(spark, data_dir)
+    quality.assert_quality(cleaned)
+    return exports.export_csv(cleaned, new_path(spark, "cleaned_order_lines_csv"))
 
 
 def write_dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the six dashboard report CSVs from the published cleaned table; rows per report."""
-    published = clean_order_lines(spark, data_dir)
-    return exports.write_dashboard_reports(published, new_path(spark, "dashboard_reports"))
+    """Write the six dashboard report CSVs from the validated cleaned table; rows per report."""
+    cleaned = _cleaned(spark, data_dir)
+    quality.assert_quality(cleaned)
+    return exports.write_dashboard_reports(cleaned, new_path(spark, "dashboard_reports"))
 
 
 # Late-delivery risk ---------------------------------------------------------------------
@@ -410,7 +412,7 @@ def write_dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the late-risk model on lines before 2024, score 2024 lines and record the AUC.
 
-    The scores are written to the work folder with the AUC beside them (``auc.json``), and
+    The scores are written to the work folder with the AUC beside them (text under ``metrics``), and
     the scored rows are returned.
     """
     import json

@@ -3,8 +3,8 @@
 - Quantiles come from Spark's ``percentile_approx`` (a mergeable Greenwald-Khanna summary):
   each task summarises its rows, the summaries merge in the final aggregate, and the rank
   error is at most ``1 / accuracy`` of the row count. No shuffle of rows, no sort.
-- Distinct counts come from ``approx_count_distinct`` (HyperLogLog++), a fixed-size sketch
-  per group merged after the partial aggregate.
+- Distinct counts come from a HyperLogLog sketch per group, merged after the partial aggregate.
+  The sketch lists its values while they are few, so small groups are counted nearly exactly.
 - Heavy products are counted exactly per product with a partial aggregate; the shuffle
   carries one row per product and task, so the hot product costs no more than any other.
 """
@@ -14,18 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.session import materialize
-
 # Rank error 1/ACCURACY of n, ten times tighter than the 0.001·n the reports allow.
 ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch (2^14 registers, about 13 KB of
-# aggregation buffer per group and task); 5% error is five deviations.
-DISTINCT_RSD = 0.01
-# Groups whose estimate is below this are counted exactly: their rows are few, and there a
-# single shared register would already be a visible relative error.
-EXACT_BELOW = 20_000
-# Bound on the number of small groups sent to every task as a join side.
-MAX_BROADCAST_GROUPS = 100_000
+# Base-2 logarithm of the distinct-count sketch's registers: a relative standard error of about
+# 0.8% at 2^14 (some 16 KB per group and task), so a 5% error is six deviations.
+SKETCH_SIZE = 14
 
 APPROX_QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
@@ -91,39 +84,12 @@ def approx_caps(metrics: DataFrame, cap_q: float = 0.99, flag_q: float = 0.95, a
 
 
 def approx_distinct_by(
-    df: DataFrame,
-    keys: list[str],
-    column: str,
-    name: str,
-    rsd: float = DISTINCT_RSD,
-    exact_below: int = EXACT_BELOW,
+    df: DataFrame, keys: list[str], column: str, name: str, sketch_size: int = SKETCH_SIZE
 ) -> DataFrame:
-    """Exact row count and distinct ``column`` per group of ``keys``, estimated for big groups.
-
-    A HyperLogLog++ sketch per group estimates every group in one aggregate. Groups whose
-    estimate is under ``exact_below`` are then counted exactly by a second aggregate over their
-    rows only (a semi-join on the small-group keys, broadcast when their number is bounded),
-    so small groups get no sketch error and big groups never shuffle their distinct values.
-    """
-    est = materialize(
-        df.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n_lines"),
-            F.approx_count_distinct(column, rsd).cast("bigint").alias(name),
-        ),
-        "distinct-estimates",
-    )
-    small = est.where(F.col(name) < F.lit(exact_below)).select(*keys)
-    n_small = small.count()
-    if n_small == 0:
-        return est
-    side = F.broadcast(small) if n_small <= MAX_BROADCAST_GROUPS else small
-    exact = (
-        df.join(side, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct(column).cast("bigint").alias("__exact"))
-    )
-    return est.join(exact, keys, "left").select(
-        *keys, "n_lines", F.coalesce(F.col("__exact"), F.col(name)).alias(name)
+    """Exact row count and estimated distinct ``column`` per group of ``keys``, in one aggregate."""
+    sketch = F.hll_sketch_agg(column, sketch_size)
+    return df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_lines"), F.hll_sketch_estimate(sketch).cast("bigint").alias(name)
     )
 
 

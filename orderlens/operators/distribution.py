@@ -63,28 +63,21 @@ def iqr_fences(df: DataFrame, columns: list[str], factor: float = IQR_FACTOR) ->
 
 def iqr_outlier_rows(df: DataFrame, columns: list[str], id_columns: list[str], factor: float = IQR_FACTOR) -> DataFrame:
     """One row per (row, column) whose value lies strictly outside the column's fences."""
-    fences = iqr_fences(df, columns, factor)
-    parts = []
-    for c in columns:
-        lo, hi = fences[c]
-        if lo is None:
-            continue
-        v = F.col(c)
-        side = F.when(v < F.lit(lo), F.lit("low")).when(v > F.lit(hi), F.lit("high"))
-        parts.append(
-            df.where((v < F.lit(lo)) | (v > F.lit(hi))).select(
-                *id_columns,
+    entries = []
+    for c, (lo, hi) in iqr_fences(df, columns, factor).items():
+        v = F.col(c).cast("double")
+        lower, upper = F.lit(lo).cast("double"), F.lit(hi).cast("double")
+        entries.append(
+            F.struct(
                 F.lit(c).alias("column_name"),
-                v.cast("double").alias("value"),
-                F.lit(lo).cast("double").alias("lower"),
-                F.lit(hi).cast("double").alias("upper"),
-                side.alias("side"),
+                v.alias("value"),
+                lower.alias("lower"),
+                upper.alias("upper"),
+                F.when(v < lower, F.lit("low")).when(v > upper, F.lit("high")).alias("side"),
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    outside = F.filter(F.array(*entries), lambda e: e["side"].isNotNull())
+    return df.select(*id_columns, F.explode(outside).alias("e")).select(*id_columns, "e.*")
 
 
 def iqr_outlier_summary(df: DataFrame, columns: list[str], factor: float = IQR_FACTOR) -> DataFrame:
@@ -113,7 +106,7 @@ def histogram(df: DataFrame, columns: list[str], bins: int = HISTOGRAM_BINS) ->
     ranges = df.agg(
         *[F.min(c).alias(f"{c}__min") for c in columns], *[F.max(c).alias(f"{c}__max") for c in columns]
     ).first()
-    stacked_parts = []
+    entries = []
     edges_rows = []
     for c in columns:
         m, mx = ranges[f"{c}__min"], ranges[f"{c}__max"]
@@ -136,14 +129,12 @@ def histogram(df: DataFrame, columns: list[str], bins: int = HISTOGRAM_BINS) ->
             .when((raw < bins - 1) & (x >= lower_of(raw + 1)), raw + 1)
             .otherwise(raw)
         )
-        stacked_parts.append(df.where(x.isNotNull()).select(F.lit(c).alias("column_name"), fixed.alias("bin")))
+        entries.append(F.struct(F.lit(c).alias("column_name"), fixed.alias("bin"), x.isNotNull().alias("known")))
     schema = "column_name string, bin int, lower double, upper double"
     all_bins = spark.createDataFrame(edges_rows, schema)
-    if not stacked_parts:
+    if not entries:
         return all_bins.withColumn("n", F.lit(0).cast("bigint"))
-    stacked = stacked_parts[0]
-    for p in stacked_parts[1:]:
-        stacked = stacked.unionByName(p)
+    stacked = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*").where("known")
     counts = stacked.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("n"))
     # The bin list is a fixed 50 rows per column: a broadcast side of known size.
     return (

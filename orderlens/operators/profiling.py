@@ -7,7 +7,6 @@ the only whole-row shuffle here.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -23,11 +22,6 @@ def profile_shape(raw: DataFrame) -> DataFrame:
     return raw.agg(F.count(F.lit(1)).alias("n_rows")).withColumn("n_columns", F.lit(len(raw.columns)))
 
 
-def _missing_counts(std: DataFrame) -> DataFrame:
-    """One row with the null count of every column of an already standardised frame."""
-    return std.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in std.columns])
-
-
 def profile_columns(raw: DataFrame) -> DataFrame:
     """Per column: position, name, Spark type, non-missing and missing counts."""
     std = standardize_missing(raw)
@@ -48,10 +42,13 @@ def profile_columns(raw: DataFrame) -> DataFrame:
     return counts.select(F.explode(F.array(*entries)).alias("p")).select("p.*")
 
 
+def _with_missing(columns: DataFrame) -> DataFrame:
+    return columns.where(F.col("missing") > 0).select("column_name", F.col("missing").alias("n_missing"))
+
+
 def profile_nulls(raw: DataFrame) -> DataFrame:
     """Columns with at least one missing value and their missing counts."""
-    cols = profile_columns(raw)
-    return cols.where(F.col("missing") > 0).select("column_name", F.col("missing").alias("n_missing"))
+    return _with_missing(profile_columns(raw))
 
 
 def profile_duplicates(raw: DataFrame) -> DataFrame:
@@ -72,26 +69,25 @@ def missing_value_rate(raw: DataFrame) -> DataFrame:
     )
 
 
-@dataclass
-class RawProfile:
-    """Profile of a raw export: the per-column table and its side outputs."""
+def write_raw_profile(raw: DataFrame, folder: str, cost_columns: list[str] = COST_COLUMNS) -> DataFrame:
+    """Profile the raw export into five tables under ``folder``; returns the per-column one.
 
-    columns: DataFrame
-    shape: DataFrame
-    duplicates: DataFrame
-    nulls: DataFrame
-    cost_statistics: DataFrame
+    ``columns`` holds one row per column, ``nulls`` those with missing values, ``shape`` the row
+    and column count, ``duplicates`` the number of repeated rows and ``costs`` the statistics of
+    the cost columns.
+    """
+    spark = raw.sparkSession
 
+    def write(name: str, table: DataFrame) -> DataFrame:
+        table.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
 
-def profile_raw_lines(raw: DataFrame, cost_columns: list[str] = COST_COLUMNS) -> RawProfile:
-    """Per-column profile with shape, repeats, missing-value columns and cost statistics."""
-    return RawProfile(
-        columns=profile_columns(raw),
-        shape=profile_shape(raw),
-        duplicates=profile_duplicates(raw),
-        nulls=profile_nulls(raw),
-        cost_statistics=describe(standardize_missing(raw), cost_columns),
-    )
+    columns = write("columns", profile_columns(raw))
+    write("nulls", _with_missing(columns))
+    write("shape", profile_shape(raw))
+    write("duplicates", profile_duplicates(raw))
+    write("costs", describe(standardize_missing(raw), cost_columns))
+    return columns
 
 
 def _audit_groups(raw: DataFrame, cost_columns: list[str] = COST_COLUMNS) -> tuple[DataFrame, DataFrame]:
@@ -136,10 +132,8 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
     """
     missing, groups = _audit_groups(raw)
     missing_rows = missing.select("line_id", "exported_at", F.lit("missing_cost").alias("reason"))
-    dup_rows = groups.where(F.col("k") > 1).select(
-        "line_id", "exported_at", F.explode(F.sequence(F.lit(2), F.col("k").cast("int"))).alias("copy")
-    ).select("line_id", "exported_at", F.lit("duplicate").alias("reason"))
-    bad_rows = groups.where(~F.col("positive")).select(
-        "line_id", "exported_at", F.lit("non_positive_cost").alias("reason")
+    reasons = F.concat(
+        F.array_repeat(F.lit("duplicate"), (F.col("k") - 1).cast("int")),
+        F.array_repeat(F.lit("non_positive_cost"), F.when(F.col("positive"), 0).otherwise(1)),
     )
-    return missing_rows.unionByName(dup_rows).unionByName(bad_rows)
+    return missing_rows.unionByName(groups.select("line_id", "exported_at", F.explode(reasons).alias("reason")))

@@ -2,14 +2,11 @@
 
 The quantile of ``q`` over ``n`` sorted non-null values is ``s[k] + (s[k+1] - s[k]) * f`` with
 ``k = floor(q * (n - 1))`` and ``f`` its fractional part. Spark's ``percentile`` aggregate is
-exact but merges a value-to-count map of the whole column in one task, so its memory grows
-with the number of distinct values. Here each order statistic is first bracketed with
-``percentile_approx`` (Greenwald-Khanna, rank error at most ``n / accuracy``), the rows below
-the bracket are counted, and only the rows inside the bracket, at most ``bracket_rows`` of
-them, are ranked exactly. Wide brackets are narrowed again with ``percentile_approx`` over
-their own rows, so no task ever holds more than ``bracket_rows`` values.
-
-The driver only sees a handful of numbers per (column, q): counts and bracket edges.
+exact but merges a value-to-count map of the whole column in one task. Here the values are
+counted by a partial and final aggregate, so a price that half the rows share is one row with
+its count. The counted values are range-partitioned into blocks and written; the blocks' totals
+tell which block holds each wanted position, and only those blocks are accumulated. The method
+is the same at every size, and no task holds more than one range of distinct values.
 """
 
 from __future__ import annotations
@@ -20,9 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BRACKET_ROWS = 2_000_000
-DEFAULT_ACCURACY = 100_000
-_MAX_ROUNDS = 6
+from orderlens.session import materialize
 
 
 @dataclass
@@ -51,158 +46,70 @@ class QuantileResult:
         return lo + (hi - lo) * self.fraction
 
 
-@dataclass
-class _Target:
-    column: str
-    rank: int  # 0-based rank of the wanted order statistic
-    lo: float = -math.inf
-    hi: float = math.inf
-    below: int = 0
-    inside: int = 0
-    value: float | None = None
-
-
-def _stack(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Long form ``(column_name, value)`` of the non-null values of ``columns``."""
-    long = df.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
-                    for c in columns
-                ]
-            )
-        ).alias("kv")
-    ).select("kv.column_name", "kv.value")
-    return long.where(F.col("value").isNotNull() & ~F.isnan("value"))
-
-
-def _in_bracket(t: _Target):
-    cond = F.col("column_name") == F.lit(t.column)
-    if not math.isinf(t.lo):
-        cond = cond & (F.col("value") >= F.lit(t.lo))
-    if not math.isinf(t.hi):
-        cond = cond & (F.col("value") <= F.lit(t.hi))
-    return cond
-
-
-def _below(t: _Target):
-    return (F.col("column_name") == F.lit(t.column)) & (F.col("value") < F.lit(t.lo))
-
-
-def order_statistics(
-    df: DataFrame,
-    wanted: dict[str, list[int]],
-    counts: dict[str, int],
-    bracket_rows: int = DEFAULT_BRACKET_ROWS,
-    accuracy: int = DEFAULT_ACCURACY,
-) -> dict[tuple[str, int], float]:
-    """Exact order statistics ``s[rank]`` (0-based, ascending) of the non-null values.
-
-    ``df`` holds the columns named in ``wanted``; ``counts`` gives their non-null counts.
-    """
-    stacked = _stack(df, list(wanted))
-    targets = [
-        _Target(c, r, inside=counts[c]) for c, ranks in wanted.items() for r in sorted(set(ranks))
-    ]
-    for _ in range(_MAX_ROUNDS):
-        wide = [t for t in targets if t.inside > bracket_rows]
-        if not wide:
-            break
-        # Narrow each wide bracket: approximate quantiles of the rows inside it.
-        aggs = []
-        for i, t in enumerate(wide):
-            slack = 2.0 / accuracy
-            p = (t.rank - t.below) / max(t.inside - 1, 1)
-            probs = [max(0.0, p - slack), min(1.0, p + slack)]
-            aggs.append(
-                F.percentile_approx(
-                    F.when(_in_bracket(t), F.col("value")), F.lit(probs), accuracy
-                ).alias(f"b{i}")
-            )
-        edges = stacked.agg(*aggs).first()
-        proposals = [(t, edges[f"b{i}"][0], edges[f"b{i}"][1]) for i, t in enumerate(wide)]
-        count_aggs = []
-        for i, (t, lo, hi) in enumerate(proposals):
-            col_match = F.col("column_name") == F.lit(t.column)
-            count_aggs.append(F.count_if(col_match & (F.col("value") < F.lit(lo))).alias(f"lt{i}"))
-            count_aggs.append(
-                F.count_if(col_match & F.col("value").between(F.lit(lo), F.lit(hi))).alias(f"in{i}")
-            )
-        got = stacked.agg(*count_aggs).first()
-        progressed = False
-        for i, (t, lo, hi) in enumerate(proposals):
-            below, inside = got[f"lt{i}"], got[f"in{i}"]
-            # Accept only a bracket that provably holds the wanted rank.
-            if below <= t.rank < below + inside and inside < t.inside:
-                t.lo, t.hi, t.below, t.inside = lo, hi, below, inside
-                progressed = True
-        if not progressed:
-            break
-
-    # Rank the rows inside each bracket exactly. Targets sharing a bracket share one ranking;
-    # each bracket holds at most bracket_rows rows unless narrowing stalled (then it is ranked
-    # as it is, still exactly).
-    brackets: dict[tuple[str, float, float], int] = {}
-    wants: dict[int, set[int]] = {}
-    for t in targets:
-        b = brackets.setdefault((t.column, t.lo, t.hi), len(brackets))
-        wants.setdefault(b, set()).add(t.rank - t.below + 1)
-    parts = []
-    for (column, lo, hi), b in brackets.items():
-        probe = _Target(column, 0, lo=lo, hi=hi)
-        parts.append(stacked.where(_in_bracket(probe)).select(F.lit(b).alias("bracket"), "value"))
-    unioned = parts[0]
-    for p in parts[1:]:
-        unioned = unioned.unionByName(p)
-    ranked = unioned.withColumn(
-        "rn", F.row_number().over(Window.partitionBy("bracket").orderBy("value"))
+def _counted_values(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows (column_name, value, n) of the non-null values, in numbered blocks of rising values."""
+    entries = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns]
+    long = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    counts = (
+        long.where(F.col("value").isNotNull() & ~F.isnan("value"))
+        .groupBy("column_name", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    keep = None
-    for b, ranks in wants.items():
-        cond = (F.col("bracket") == F.lit(b)) & F.col("rn").isin(*sorted(ranks))
-        keep = cond if keep is None else keep | cond
-    found = {
-        (row["bracket"], row["rn"]): row["value"]
-        for row in ranked.where(keep).select("bracket", "rn", "value").collect()
-    }
+    blocks = counts.repartitionByRange("column_name", "value").withColumn("block", F.spark_partition_id())
+    return materialize(blocks, "value-counts")
+
+
+def _values_at(counted: DataFrame, wanted: dict[tuple[str, int], list[tuple[int, int]]]) -> dict[tuple[str, int], float]:
+    """Values at the wanted positions: per (column, block), pairs (position, rows before the block)."""
+    in_blocks = F.lit(False)
+    for column, block in wanted:
+        in_blocks = in_blocks | ((F.col("column_name") == column) & (F.col("block") == block))
+    upto = F.sum("n").over(Window.partitionBy("column_name", "block").orderBy("value"))
+    running = counted.where(in_blocks).withColumn("upto", upto)
+    hits = F.lit(False)
+    for (column, block), positions in wanted.items():
+        here = (F.col("column_name") == column) & (F.col("block") == block)
+        for position, before in positions:
+            inside = position - before
+            hits = hits | (here & (F.col("upto") > inside) & (F.col("upto") - F.col("n") <= inside))
+    rows = running.where(hits).collect()  # at most one row per wanted position
     return {
-        (t.column, t.rank): found.get((brackets[(t.column, t.lo, t.hi)], t.rank - t.below + 1))
-        for t in targets
+        (column, position): row["value"]
+        for (column, block), positions in wanted.items()
+        for position, before in positions
+        for row in rows
+        if (row["column_name"], row["block"]) == (column, block)
+        and row["upto"] - row["n"] <= position - before < row["upto"]
     }
 
 
-def exact_quantiles(
-    df: DataFrame,
-    columns: list[str],
-    probs: list[float],
-    bracket_rows: int = DEFAULT_BRACKET_ROWS,
-) -> list[QuantileResult]:
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> list[QuantileResult]:
     """Exact linear-interpolated quantiles of each column at each probability."""
-    counts_row = df.agg(*[F.count(F.when(~F.isnan(c), F.col(c))).alias(c) for c in columns]).first()
-    counts = {c: int(counts_row[c]) for c in columns}
-    wanted: dict[str, list[int]] = {c: [] for c in columns}
+    counted = _counted_values(df, columns)
+    blocks: dict[str, list[tuple[int, int]]] = {c: [] for c in columns}
+    for row in counted.groupBy("column_name", "block").agg(F.sum("n").alias("n")).orderBy("column_name", "block").collect():
+        blocks[row["column_name"]].append((row["block"], row["n"]))
+    totals = {c: sum(n for _, n in found) for c, found in blocks.items()}
     plan = []
+    positions: dict[str, set[int]] = {c: set() for c in columns}
     for c in columns:
-        n = counts[c]
         for q in probs:
-            if n == 0:
-                plan.append((c, q, n, None, None, 0.0))
-                continue
-            pos = q * (n - 1)
-            k = int(math.floor(pos))
-            k1 = min(k + 1, n - 1)
-            wanted[c] += [k, k1]
-            plan.append((c, q, n, k, k1, pos - k))
-    wanted = {c: r for c, r in wanted.items() if r}
-    stats = order_statistics(df, wanted, counts, bracket_rows) if wanted else {}
-    results = []
-    for c, q, n, k, k1, frac in plan:
-        if k is None:
-            results.append(QuantileResult(c, q, n, None, None, frac))
-        else:
-            results.append(QuantileResult(c, q, n, stats[(c, k)], stats[(c, k1)], frac))
-    return results
+            at = q * max(totals[c] - 1, 0)
+            k = math.floor(at)
+            k1 = min(k + 1, totals[c] - 1)
+            plan.append((c, q, k, k1, at - k))
+            if totals[c]:
+                positions[c] |= {k, k1}
+    wanted: dict[tuple[str, int], list[tuple[int, int]]] = {}
+    for c, found in blocks.items():
+        before = 0
+        for block, n in found:
+            inside = sorted(p for p in positions[c] if before <= p < before + n)
+            if inside:
+                wanted[(c, block)] = [(p, before) for p in inside]
+            before += n
+    values = _values_at(counted, wanted) if wanted else {}
+    return [QuantileResult(c, q, totals[c], values.get((c, k)), values.get((c, k1)), f) for c, q, k, k1, f in plan]
 
 
 def quantiles_frame(spark, results: list[QuantileResult]) -> DataFrame:

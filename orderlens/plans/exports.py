@@ -27,17 +27,18 @@ CSV_OPTIONS = {
 }
 
 
-def sample_rows(df: DataFrame, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
+def sample_rows(df: DataFrame, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED, key: str | None = None) -> DataFrame:
     """``min(n, rows)`` rows drawn without replacement, every subset equally likely.
 
-    Each row gets a pseudo-random key, a seeded 64-bit hash of its values, and the ``n``
-    smallest keys win. Keys depend only on the row and the seed, so the same seed and input
-    give the same sample however the input is partitioned. Spark runs the ordered limit as a
-    per-task top ``n`` merged at the end: no shuffle of the table.
+    Each row gets a pseudo-random number, a seeded 64-bit hash, and the ``n`` smallest win. It
+    hashes the column ``key``, which tells equal rows apart and is left out of the result, or
+    without one the row's values. The same seed and input give the same sample however the
+    input is partitioned. Spark runs the ordered limit as a per-task top ``n`` merged at the
+    end: no shuffle of the table.
     """
-    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
-    ranked = df.withColumn("__key", key).orderBy("__key", *df.columns).limit(n)
-    return ranked.drop("__key")
+    values = [key] if key else df.columns
+    ranked = df.withColumn("__draw", F.xxhash64(F.lit(seed), *values)).orderBy("__draw", *df.columns).limit(n)
+    return ranked.drop("__draw", *([key] if key else []))
 
 
 def export_csv(df: DataFrame, path: str) -> DataFrame:

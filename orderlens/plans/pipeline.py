@@ -3,9 +3,7 @@
 Steps, in order: uniform missing values; drop rows missing a cost; fill customer and product
 text; drop exact repeats; keep positive costs; normalise labels; parse dates; derive metrics
 (from uncapped values); cap ``item_total`` and ``sales`` at their exact 0.99 quantiles; flag
-high-cost and high-discount lines. The row set is fixed after the de-duplication, so the
-de-duplicated rows are staged once as Parquet in the work folder; the quantile passes then
-read two columns of that table instead of re-running the shuffle.
+high-cost and high-discount lines. ``orderlens.plans.prepared`` keeps the result for all reports.
 """
 
 from __future__ import annotations
@@ -18,24 +16,26 @@ from orderlens.operators.cleaning import clean_lines_core, normalize_labels
 from orderlens.operators.features import cost_metrics, high_discount_flag, parse_order_dates
 from orderlens.operators.quality import assert_quality
 from orderlens.operators.quantiles import exact_quantiles
-from orderlens.session import materialize
 from orderlens.sinks import publish_table
 
 CAP_QUANTILE = 0.99
 HIGH_COST_QUANTILE = 0.95
+ROW_KEY = "row_key"
 
 
-def core_lines(raw: DataFrame, stage: bool = True) -> DataFrame:
-    """Rows of the core cleaning, staged in the work folder when ``stage`` is set."""
-    core = clean_lines_core(raw)
-    return materialize(core, "core-lines") if stage else core
+def uncapped_lines(core: DataFrame) -> DataFrame:
+    """Core rows with normalised labels, parsed dates and the cost metrics; not capped."""
+    return core.transform(normalize_labels).transform(parse_order_dates).transform(cost_metrics)
 
 
-def uncapped_lines(raw: DataFrame, stage: bool = True) -> DataFrame:
-    """Core rows with normalised labels, parsed dates and the cost metrics; not capped."""
-    return core_lines(raw, stage).transform(normalize_labels).transform(parse_order_dates).transform(
-        cost_metrics
-    )
+def keyed_lines(raw: DataFrame) -> DataFrame:
+    """Uncapped lines with ``row_key``, a hash of the row before its labels are re-cased.
+
+    Core rows differ from each other, so rows that become equal by re-casing keep keys of
+    their own.
+    """
+    core = clean_lines_core(raw)
+    return uncapped_lines(core.withColumn(ROW_KEY, F.xxhash64(*core.columns)))
 
 
 def cap_thresholds(
@@ -82,18 +82,12 @@ def cap_and_flag(metrics: DataFrame, caps: dict[str, float | None] | None = None
     return out.drop(*DROPPED_FROM_CLEANED)
 
 
-def cleaned_lines(raw: DataFrame, stage: bool = True) -> DataFrame:
-    """The cleaned table: all cleaning steps, caps and flags (not validated, not written)."""
-    return cap_and_flag(uncapped_lines(raw, stage))
-
-
-def clean_order_lines(raw: DataFrame, output_root: str) -> DataFrame:
-    """Clean, validate and publish the cleaned table under ``output_root``.
+def publish_cleaned(cleaned: DataFrame, output_root: str) -> DataFrame:
+    """Validate the cleaned rows and publish them as the table under ``output_root``.
 
     The validation runs before anything is written; a failed rule raises and writes nothing.
     Each run publishes a new version and the table's current version is the latest one, so a
     rerun replaces what readers see. Returns the published rows.
     """
-    cleaned = cleaned_lines(raw)
     assert_quality(cleaned)
     return publish_table(cleaned, output_root)

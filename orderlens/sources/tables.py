@@ -7,9 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder holds a table."""
+    return os.path.join(data_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def supply_lines(spark: SparkSession, data_dir: str) -> DataFrame:
