@@ -6,6 +6,8 @@ Every job takes a session and a folder that holds ``documents``, ``pages``, ``be
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,11 @@ from orderlens.llm import (
     line_dedup,
     near_duplicates,
     packing,
+    pieces,
     quality_rules,
     secret_scan,
     warc,
+    whitening,
 )
 from orderlens.sources.tables import read_table
 
@@ -83,3 +87,24 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the group of near duplicates it belongs to, and whether it is the one kept."""
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding and leading component: the whitened value, with figures to check it by."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+
+
+def document_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Per document: digests of its SentencePiece ids and of the text that they decode to.
+
+    ``model_path`` defaults to the model of 32,000 pieces in the folder ``TOKENIZER_DIR``.
+    """
+    model = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    ids = texts.select("doc_id", pieces.encoded(spark, "text", model).alias("ids"))
+    return ids.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(pieces.decoded(spark, "ids", model), 256).alias("decoded_sha256"),
+    )

@@ -333,10 +333,11 @@ def secret_summary(documents: DataFrame) -> DataFrame:
         )
 
     spans = F.col("spans")
-    counts = [
-        F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{KINDS[k]}")
-        for k in range(3)
-    ]
+
+    def count_of(kind: int):
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint")
+
+    counts = [count_of(kind).alias(f"n_{KINDS[kind]}") for kind in range(3)]
     return find_secrets(documents).select(
         "doc_id",
         *counts,
