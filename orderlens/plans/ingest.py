@@ -10,19 +10,19 @@ The incremental ingester keeps its state under one folder:
 A batch counts only once its id is in ``_commits``. Records and ledger of a batch that stopped
 before its commit are never read, and its files are processed again by the next run under a
 new id, so a stop loses nothing and repeats nothing, and every file's records appear all or
-none. New files are taken in arrival order (landed_at, ties by file_id) in batches of whole
-landing days, so a large backlog commits day by day; a file whose name was accepted before,
-by an earlier batch or earlier in the same batch, is recorded as skipped.
+none. A run takes all new files in one pass, or only the oldest landing days of a large backlog.
+Of files with the same name the first to arrive (landed_at, ties by file_id) is accepted, now or
+by an earlier batch; the others are recorded as skipped.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlens.operators.joins import broadcast_if_small
 from orderlens.sinks import publish_table
 from orderlens.sources import landed as landed_source
 from orderlens.storage import exists
@@ -31,9 +31,8 @@ LEDGER_SCHEMA = "file_id bigint, file_name string, landed_at timestamp_ntz, acce
 
 
 def ingest_landed_csv(landed: DataFrame, output_root: str) -> DataFrame:
-    """Land and parse every file and publish the typed records table under ``output_root``."""
-    records = landed_source.ingest(landed, os.path.join(output_root, "_landing", uuid.uuid4().hex))
-    return publish_table(records, output_root)
+    """Parse every file and publish the typed records table under ``output_root``."""
+    return publish_table(landed_source.typed_records(landed_source.parse_files(landed)), output_root)
 
 
 class IncrementalIngester:
@@ -47,7 +46,7 @@ class IncrementalIngester:
         return "/".join([self.root, *parts])
 
     def committed_batches(self) -> list[str]:
-        """Ids of the committed batches (one per processed landing day, a bounded list)."""
+        """Ids of the committed batches, one for each run that found new files."""
         if not exists(self.spark, self._path("_commits")):  # nothing committed yet
             return []
         rows = self.spark.read.text(self._path("_commits")).distinct().collect()
@@ -89,28 +88,28 @@ class IncrementalIngester:
             F.to_date("landed_at").alias("landed_day"),
         )
 
-    def run(self, landed: DataFrame, max_batches: int | None = None) -> DataFrame:
+    def run(self, landed: DataFrame, max_days: int | None = None) -> DataFrame:
         """Ingest the new files of ``landed``; returns the records table after the run.
 
-        ``max_batches`` bounds the landing days processed in this run (the rest waits for the
+        ``max_days`` bounds the landing days processed in this run (the rest waits for the
         next run). A rerun with no new file commits nothing.
         """
         plan_path = self._path("_plans", uuid.uuid4().hex)
         self._plan(landed).write.mode("errorifexists").parquet(plan_path)
         plan = self.spark.read.parquet(plan_path)
-        days = [r.landed_day for r in plan.select("landed_day").distinct().orderBy("landed_day").collect()]
-        if max_batches is not None:
-            days = days[:max_batches]
-        contents = landed.select("file_id", "file_name", "content")
-        for day in days:
-            batch_id = f"{day:%Y%m%d}-{uuid.uuid4().hex[:12]}"
-            files = plan.where(F.col("landed_day") == F.lit(day)).drop("landed_day")
-            accepted = contents.join(files.where("accepted").select("file_id"), "file_id", "left_semi")
-            landing = self._path("_landing", batch_id)
-            records = landed_source.ingest(accepted, landing)
-            records.write.mode("errorifexists").parquet(self._path("records", f"batch={batch_id}"))
-            files.write.mode("errorifexists").parquet(self._path("ledger", f"batch={batch_id}"))
-            self.spark.createDataFrame([(batch_id,)], "value string").coalesce(1).write.mode(
-                "append"
-            ).text(self._path("_commits"))
+        days = plan.select("landed_day").distinct().orderBy("landed_day")
+        last = (days if max_days is None else days.limit(max_days)).agg(F.max("landed_day")).first()[0]
+        if last is not None:
+            self._commit(landed, plan.where(F.col("landed_day") <= F.lit(last)).drop("landed_day"))
         return self.records()
+
+    def _commit(self, landed: DataFrame, files: DataFrame) -> None:
+        """Write the records and the ledger of one batch of files, then its id."""
+        batch_id = uuid.uuid4().hex
+        accepted = broadcast_if_small(files.where("accepted").select("file_id"))
+        contents = landed.select("file_id", "content").join(accepted, "file_id", "left_semi")
+        records = landed_source.typed_records(landed_source.parse_files(contents))
+        records.write.mode("errorifexists").parquet(self._path("records", f"batch={batch_id}"))
+        files.write.mode("errorifexists").parquet(self._path("ledger", f"batch={batch_id}"))
+        commit = self.spark.createDataFrame([(batch_id,)], "value string").coalesce(1)
+        commit.write.mode("append").text(self._path("_commits"))

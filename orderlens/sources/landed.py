@@ -1,14 +1,13 @@
-"""Landed CSV files: land each delivery as a file, parse it by header, type the records.
+"""Landed CSV files: parse them by header, type the records, audit each file.
 
-A delivery arrives as one row of ``landed_files`` holding the whole Latin-1 file. Landing
-writes each content to ``<root>/file_id=<id>/landed-<file_name>`` (executors write their own files
-to the shared folder), and Spark's ``binaryFile`` source reads the landed files back, one file
-per record of the scan, so the work spreads over the cluster by file.
+A delivery is one row of ``landed_files`` with the whole Latin-1 file. Spark spreads the files over
+tasks, and each file, a few hundred records at most, is parsed there column by column with Arrow's
+CSV reader (quoted fields, doubled quotes, line breaks inside quotes, LF or CRLF line ends). Columns
+bind to the header by name, so files that order their columns differently give the same records.
+Records with too few or too many fields are read one by one. Parsing yields text only; the typed
+conversion runs in Spark.
 
-A file is a few hundred records at most, so each file is parsed whole inside one task with
-the standard CSV reader (quoted fields, doubled quotes, line breaks inside quotes, LF or CRLF
-line ends). Columns bind to the header by name, so files that order their columns differently
-give the same records. Parsing yields text only; the typed conversion runs in Spark.
+``land_files`` and ``read_landed`` write deliveries to a folder as files and read such a folder.
 """
 
 from __future__ import annotations
@@ -19,7 +18,9 @@ import os
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow import csv as arrow_csv
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.columns import LANDED_HEADERS, RAW_COLUMNS
@@ -32,7 +33,7 @@ _TYPES = dict(RAW_COLUMNS)
 
 # Rows of the parsed text: record_no 0 is the header row of a file, 1.. its data records.
 _PARSED_SCHEMA = (
-    "file_id bigint, record_no int, n_fields int, header_ok boolean, "
+    "file_id bigint, record_no int, n_fields int, header_width int, header_ok boolean, "
     + ", ".join(f"{c} string" for c in RECORD_COLUMNS)
 )
 RECORDS_SCHEMA = "file_id bigint, record_no int, " + ", ".join(
@@ -83,63 +84,89 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _parse_text(file_id: int, text: str, out: dict[str, list]) -> None:
+_ARROW_SCHEMA = pa.schema(
+    [("file_id", pa.int64()), ("record_no", pa.int32()), ("n_fields", pa.int32()), ("header_width", pa.int32())]
+    + [("header_ok", pa.bool_())]
+    + [(c, pa.string()) for c in RECORD_COLUMNS]
+)
+
+
+def _header(content: bytes) -> list[str]:
+    """The first record of a file that is no blank line."""
+    lines = csv.reader(io.TextIOWrapper(io.BytesIO(content), encoding="latin-1", newline=""))
+    return next((fields for fields in lines if fields), [])
+
+
+def _read_columns(content: bytes, width: int) -> tuple[pa.Table, list[tuple[int, list[str]]]]:
+    """A file's records as text columns, NA tokens null, and those of another width with their numbers.
+
+    The header is record 0 and part of the table.
+    """
+    irregular: list[tuple[int, list[str]]] = []
+
+    def set_aside(row) -> str:
+        irregular.append((row.number - 1, next(csv.reader(io.StringIO(row.text, newline="")))))
+        return "skip"
+
+    table = arrow_csv.read_csv(
+        pa.BufferReader(content + b"\n"),  # a header alone needs a line end
+        # One block and one thread: a record may be as long as the file, and records are numbered.
+        read_options=arrow_csv.ReadOptions(
+            encoding="latin-1", use_threads=False, autogenerate_column_names=True, block_size=len(content) + 2
+        ),
+        parse_options=arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
+        convert_options=arrow_csv.ConvertOptions(
+            column_types={f"f{i}": pa.string() for i in range(width)},
+            null_values=NA_TOKENS,
+            strings_can_be_null=True,
+            quoted_strings_can_be_null=True,
+        ),
+    )
+    return table, irregular
+
+
+def _parse_file(file_id: int, content: bytes) -> pa.Table:
     csv.field_size_limit(2**31 - 1)  # a field may be as long as a file
-    reader = csv.reader(io.StringIO(text, newline=""))
-    header = next(reader, [])
-    expected = set(LANDED_HEADERS)
-    header_ok = all(header.count(h) == 1 for h in expected)
-    position = {}
-    for i, name in enumerate(header):
-        position.setdefault(name, i)
-    index = {col: position.get(h) for h, col in LANDED_HEADERS.items()}
-    na = set(NA_TOKENS)
-
-    def emit(record_no: int, n_fields: int, fields: list[str] | None) -> None:
-        out["file_id"].append(file_id)
-        out["record_no"].append(record_no)
-        out["n_fields"].append(n_fields)
-        out["header_ok"].append(header_ok)
-        for col in RECORD_COLUMNS:
-            i = index[col]
-            value = None
-            if fields is not None and i is not None and i < len(fields):
-                value = fields[i]
-                if value in na:
-                    value = None
-            out[col].append(value)
-
-    emit(0, len(header), None)
-    record_no = 0
-    for fields in reader:
-        if not fields:  # a blank line holds no record
-            continue
-        record_no += 1
-        emit(record_no, len(fields), fields)
-
-
-def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    names = ["file_id", "record_no", "n_fields", "header_ok", *RECORD_COLUMNS]
-    for pdf in batches:
-        out: dict[str, list] = {n: [] for n in names}
-        for file_id, content in zip(pdf["file_id"], pdf["content"]):
-            _parse_text(int(file_id), bytes(content).decode("latin-1"), out)
-        frame = pd.DataFrame(out, columns=names)
-        frame["file_id"] = frame["file_id"].astype("int64")
-        frame["record_no"] = frame["record_no"].astype("int32")
-        frame["n_fields"] = frame["n_fields"].astype("int32")
-        frame["header_ok"] = frame["header_ok"].astype("bool")
-        yield frame
+    header = _header(content)
+    places = [header.index(h) if h in header else None for h in LANDED_HEADERS]
+    table, irregular = _read_columns(content, len(header)) if header else (None, [])
+    aside = {number for number, _ in irregular}
+    regular = table.num_rows if table else 1
+    numbers = [n for n in range(regular + len(irregular)) if n not in aside]
+    columns = []
+    for place in places:
+        known = pa.nulls(regular, pa.string()) if place is None else table.column(place).combine_chunks()
+        odd = [f[place] if place is not None and place < len(f) and f[place] not in NA_TOKENS else None for _, f in irregular]
+        columns.append(pa.chunked_array([known, pa.array(odd, pa.string())]))
+    rows = regular + len(irregular)
+    header_ok = all(header.count(h) == 1 for h in LANDED_HEADERS)
+    return pa.table(
+        [
+            pa.array([file_id] * rows, pa.int64()),
+            pa.array(numbers + [n for n, _ in irregular], pa.int32()),
+            pa.array([len(header)] * regular + [len(f) for _, f in irregular], pa.int32()),
+            pa.array([len(header)] * rows, pa.int32()),
+            pa.array([header_ok] * rows),
+            *columns,
+        ],
+        schema=_ARROW_SCHEMA,
+    )
+
+
+def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for file_id, content in zip(*batch.columns):
+            yield from _parse_file(file_id.as_py(), content.as_py()).combine_chunks().to_batches()
 
 
 def parse_files(files: DataFrame) -> DataFrame:
     """Header and record rows of each file, as text with NA tokens made null.
 
     ``files`` has ``file_id`` and ``content`` (Latin-1 bytes). Row ``record_no`` 0 is the
-    header (its ``n_fields`` is the header width); data records count from 1.
+    header; data records count from 1.
     """
     ship_package(files.sparkSession)
-    return files.select("file_id", "content").mapInPandas(_parse_files, _PARSED_SCHEMA)
+    return files.select("file_id", "content").mapInArrow(_parse_files, _PARSED_SCHEMA)
 
 
 def _typed(c: str):
@@ -153,28 +180,16 @@ def typed_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("record_no") >= 1).select(*cols)
 
 
-def ingest(landed: DataFrame, landing_root: str) -> DataFrame:
-    """Land the files under ``landing_root`` and parse them into typed records (not written)."""
-    spark = landed.sparkSession
-    land_files(landed, landing_root)
-    return typed_records(parse_files(read_landed(spark, landing_root)))
-
-
 def file_audit(landed: DataFrame) -> DataFrame:
     """Per file: records, short records, missing cells, header check and redelivery.
 
     A file is redelivered when a file of the same name landed earlier (smaller landed_at,
     ties by file_id); the window is partitioned by file name, so it spreads by name.
     """
-    from pyspark.sql import Window
-
     parsed = parse_files(landed)
     # Missing after typing, as the records table holds them: text that is no number counts.
     missing = sum(_typed(c).isNull().cast("int") for c in RECORD_COLUMNS)
-    header_width = F.max(F.when(F.col("record_no") == 0, F.col("n_fields"))).over(
-        Window.partitionBy("file_id")
-    )
-    per_file = parsed.withColumn("header_width", header_width).groupBy("file_id").agg(
+    per_file = parsed.groupBy("file_id").agg(
         F.count_if(F.col("record_no") >= 1).alias("n_records"),
         F.count_if((F.col("record_no") >= 1) & (F.col("n_fields") < F.col("header_width"))).alias("n_short"),
         F.coalesce(F.sum(F.when(F.col("record_no") >= 1, missing)), F.lit(0)).cast("bigint").alias("n_missing_cells"),

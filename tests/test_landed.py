@@ -105,6 +105,29 @@ def test_parse_binds_by_header_and_keeps_text(spark):
     assert short["product_description"] is not None
 
 
+def test_irregular_files(spark):
+    # Made-up files: nothing, a header alone, blank lines, a foreign header, records of every width.
+    first, second = HEADERS[0], HEADERS[7]
+    contents = [
+        b"",
+        f"{first},{second}".encode(),
+        f"\r\n{second},{first}\r\n\r\nx,y\r\n\r\n".encode(),
+        b"a,b\n1,2\n",
+        f'{first},{second}\n1\n"2","é ""q""",3\n"3\n4",nan\n5,6'.encode("latin-1"),
+    ]
+    rows = spark.createDataFrame(list(enumerate(contents)), "file_id int, content binary")
+    found = landed.parse_files(rows.withColumn("file_id", rows.file_id.cast("bigint"))).where("record_no > 0")
+    values = ["file_id", "record_no", "n_fields", "header_width", LANDED_HEADERS[first], LANDED_HEADERS[second]]
+    assert sorted(tuple(r) for r in found.select(*values).collect()) == [
+        (2, 1, 2, 2, "y", "x"),
+        (3, 1, 2, 2, None, None),
+        (4, 1, 1, 2, "1", None),
+        (4, 2, 3, 2, "2", 'é "q"'),
+        (4, 3, 2, 2, "3\n4", None),
+        (4, 4, 2, 2, "5", "6"),
+    ]
+
+
 def test_audit_counts_per_file(spark):
     df = spark.createDataFrame(_files(), LANDED_SCHEMA)
     rows = {r.file_id: r for r in landed.file_audit(df).collect()}
@@ -127,9 +150,9 @@ def test_incremental_runs_are_exactly_once(spark):
     expected = sorted(r for r in _brute_force(files) if r[0] != 4)
     state = new_path(spark, "ingest")
     ingester = IncrementalIngester(spark, state)
-    # First only the files of day one have landed; the run stops after one batch.
+    # First only the files of day one have landed; the run takes one landing day.
     first_day = spark.createDataFrame(files[:2], LANDED_SCHEMA)
-    assert ingester.run(first_day, max_batches=1).count() == 5
+    assert ingester.run(first_day, max_days=1).count() == 5
     # A stop after writing a batch but before its commit leaves no visible rows.
     everything = spark.createDataFrame(files, LANDED_SCHEMA)
     plan = ingester._plan(everything)
