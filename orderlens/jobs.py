@@ -17,7 +17,7 @@ from orderlens.columns import COST_COLUMNS
 from orderlens.operators import cleaning, distribution, profiling, quality
 from orderlens.operators.quantiles import exact_quantiles, quantiles_frame
 from orderlens.operators import approximate
-from orderlens.plans import charges, exports, ingest, insights, late_risk, pipeline, prepared, reports
+from orderlens.plans import charges, exports, ingest, insights, late_risk, pipeline, prepared, reports, versions
 from orderlens.sources import landed as landed_source
 from orderlens.operators.upsert import upsert_into
 from orderlens.session import new_path, work_dir
@@ -289,6 +289,21 @@ def upsert_line_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_into(spark, target, tables.supply_lines(spark, data_dir), "line_id", "exported_at")
 
 
+def merge_export_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the exports year by year into a lasting table; returns what each merge changed."""
+    return versions.merge_yearly_batches(tables.supply_lines(spark, data_dir), new_path(spark, "merged_lines"))
+
+
+def monthly_kpi_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals as they stood at the end of each export month."""
+    return versions.monthly_restatements(tables.supply_lines(spark, data_dir))
+
+
+def reexport_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order line: the sequence of its order states over its exports."""
+    return versions.status_changes(tables.supply_lines(spark, data_dir))
+
+
 def charge_repeat_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeats, versions and null amounts in the freight bills."""
     return charges.charge_repeat_audit(tables.shipping_charges(spark, data_dir))

@@ -437,3 +437,33 @@ per_pair AS (
 SELECT shipping_mode, carrier_key, n_orders, amount_sum, amount_sum / n_orders AS avg_amount_per_order,
   amount_sum * 1e2 / nullif(sum(amount_sum) OVER (PARTITION BY shipping_mode), 0) AS share_pct
 FROM per_pair""")
+
+
+MONTHLY_KPI_RESTATEMENTS_SQL = f"""
+WITH versions AS (SELECT *, year(exported_at) * 12 + month(exported_at) - 1 AS m FROM supply_lines),
+months AS (SELECT DISTINCT m AS as_of FROM versions),
+standing AS (
+  SELECT as_of, versions.*,
+    row_number() OVER (PARTITION BY as_of, line_id ORDER BY exported_at DESC, {_ORDER_ALL_LINES}) AS rn
+  FROM months JOIN versions ON m <= as_of),
+counted AS (
+  SELECT as_of, {_parse('order_date')} AS ordered, item_total, sales, order_profit FROM standing
+  WHERE rn = 1 AND product_price > 0 AND item_total > 0 AND sales > 0
+    AND NOT isnan(product_price) AND NOT isnan(item_total) AND NOT isnan(sales))
+SELECT as_of // 12 AS export_year, as_of % 12 + 1 AS export_month, year(ordered) AS order_year,
+  month(ordered) AS order_month, count(*) AS n_lines, {_money_sum('item_total')} AS item_total_sum,
+  {_money_sum('sales')} AS sales_sum, {_money_sum('CASE WHEN NOT isnan(order_profit) THEN order_profit END')} AS profit_sum
+FROM counted WHERE ordered IS NOT NULL GROUP BY ALL"""
+
+REEXPORT_STATUS_CHANGES_SQL = f"""
+WITH exports AS (
+  SELECT line_id, exported_at, CASE WHEN order_status NOT IN ({_TOKENS}) THEN order_status END AS status,
+    row_number() OVER (PARTITION BY line_id, exported_at ORDER BY {_ORDER_ALL_LINES}) AS rn
+  FROM supply_lines),
+neighbours AS (
+  SELECT *, lag(status) OVER w AS before, row_number() OVER w AS place
+  FROM exports WHERE rn = 1 WINDOW w AS (PARTITION BY line_id ORDER BY exported_at))
+SELECT line_id, count(*) AS n_exports, list(status ORDER BY exported_at) AS statuses,
+  count(*) FILTER (WHERE place > 1 AND status IS DISTINCT FROM before) AS n_changes,
+  min(exported_at) AS first_exported_at, max(exported_at) AS last_exported_at
+FROM neighbours GROUP BY line_id"""

@@ -47,6 +47,8 @@ CASES = {
     "order_level_rollup": (jobs.order_level_rollup, sql.ORDER_LEVEL_ROLLUP_SQL),
     "upsert_shipping_charges": (jobs.upsert_shipping_charges, sql.UPSERT_SHIPPING_CHARGES_SQL),
     "upsert_line_exports": (jobs.upsert_line_exports, sql.UPSERT_LINE_EXPORTS_SQL),
+    "monthly_kpi_restatements": (jobs.monthly_kpi_restatements, sql.MONTHLY_KPI_RESTATEMENTS_SQL),
+    "reexport_status_changes": (jobs.reexport_status_changes, sql.REEXPORT_STATUS_CHANGES_SQL),
     "charge_repeat_audit": (jobs.charge_repeat_audit, sql.CHARGE_REPEAT_AUDIT_SQL),
     "carrier_charge_summary": (jobs.carrier_charge_summary, sql.CARRIER_CHARGE_SUMMARY_SQL),
     "high_shipping_share": (jobs.high_shipping_share, sql.HIGH_SHIPPING_SHARE_SQL),
