@@ -32,8 +32,8 @@ class ChatTemplate:
     ``follows`` names for each state the roles that may come next; the start state is "".
     """
 
-    open_turn: str = "<|"
-    close_role: str = "|>"
+    open_turn: str = "<|turn|>"
+    close_role: str = "<|text|>"
     close_turn: str = "<|end|>"
     trained_roles: tuple[str, ...] = ("assistant",)
     follows: dict[str, tuple[str, ...]] = field(

@@ -27,7 +27,6 @@ from orderlens.llm.texts import map_partitions, rows_of, struct_udf
 UNDETERMINED = "und"
 _BUCKETS = 1 << 16
 _FOLD = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in bytes(range(256)).lower())
-_LETTER = re.compile(r"[^\W\d_]")
 _ASCII_LETTER = re.compile(rb"[A-Za-z]")
 _ITERATIONS = 12
 # What a further language must gain in log-likelihood per unit of log(number of trigrams).
@@ -45,7 +44,7 @@ def trigrams(text: bytes) -> np.ndarray:
 
 
 def has_letter(text: bytes) -> bool:
-    return bool(_ASCII_LETTER.search(text) or _LETTER.search(text.decode("utf-8", "replace")))
+    return bool(_ASCII_LETTER.search(text) or any(map(str.isalpha, text.decode("utf-8", "replace"))))
 
 
 def _count_trigrams(batches) -> Iterator[tuple]:
@@ -135,8 +134,8 @@ def with_language(documents: DataFrame, model: LanguageModel, name: str) -> Data
 
 
 def is_held_out(doc_id: str = "doc_id"):
-    """A quarter of the documents, by the checksum of their id, is kept from training."""
-    return F.crc32(F.col(doc_id).cast("string")) % 4 == 2
+    """A quarter of the documents, by the checksum of their id, is kept from training; none without id."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
 
 
 def identified(documents: DataFrame, name: str) -> DataFrame:
