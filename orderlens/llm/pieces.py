@@ -1,14 +1,14 @@
 """Encode and decode text with a SentencePiece model of the merge (BPE) type.
 
 Merging the best pair of neighbours again and again is replaced by a search from left to right.
-An Aho-Corasick automaton over the reversed pieces finds the longest piece that starts at each
-place of a text. The search takes it if it stands next to the piece before it: if merging the two
+An Aho-Corasick automaton over the pieces finds the longest piece that starts at a place of the
+text. The search takes it if it stands next to the piece before it: if merging the two
 pieces' characters anew gives just these two. Otherwise it tries the next shorter piece, and where
 none is left it goes back by one piece and notes the place in a bit field, so that no place fails
 twice. The result is exactly that of merging, in time proportional to the text.
 
-No piece holds a space after another character, so words are encoded by themselves, and words
-seen before are looked up. Characters without a piece become their UTF-8 bytes.
+Where no piece of the model holds both a letter and another character, stretches of either are encoded
+by themselves, and short ones seen before are looked up. Characters without a piece become their UTF-8 bytes.
 
 Null and empty texts have no pieces. Pieces that a model's user defined, or marked as unused, are
 not supported.
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import sentencepiece
@@ -26,9 +27,16 @@ from pyspark.sql import Column, SparkSession
 from orderlens.llm.texts import struct_udf
 
 SPACE = "▁"
-_WORD = re.compile(f"{SPACE}*[^{SPACE}]*")
+# Stretches of a text that most models encode by themselves, finest first: letters or other characters
+# with the spaces before them; words.
+_STRETCHES = [
+    re.compile(rf"{SPACE}*[^\W\d_²]+|{SPACE}*(?:[^\w{SPACE}]|[\d_²])+|{SPACE}+|.", re.DOTALL),
+    re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+"),
+    re.compile(".+", re.DOTALL),
+]
 _LONGEST_KEPT = 40  # characters of words that are remembered
 _WORDS_KEPT = 1 << 18
+_NO_PIECE = float("inf")
 
 
 class PieceCoder(dict):
@@ -45,56 +53,68 @@ class PieceCoder(dict):
         if len(self._bytes) != 256 or any(map(self._library.is_unused, range(size))):
             raise ValueError("the model needs a piece for each byte and no unused pieces")
         self._ids = {piece: i for i, piece in enumerate(self.pieces) if i not in special}
-        self._scores = {piece: self._library.get_score(i) for piece, i in self._ids.items()}
-        self._alone = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self._ids)
+        self._ranks = {piece: -self._library.get_score(i) for piece, i in self._ids.items()}
+        self._stretches = next(s for s in _STRETCHES if all(map(s.fullmatch, self._ids)))
         self._starts = ahocorasick.Automaton()
         for piece in self._ids:
-            self._starts.add_word(piece[::-1], piece)
+            self._starts.add_word(piece, piece)
         self._starts.make_automaton()
+        self._reach = max(map(len, self._ids))
         self._fits = lru_cache(1 << 18)(self._stay_apart)
         self._shorter = lru_cache(None)(self._next_shorter)
         values = {i: piece.replace(SPACE, " ").encode() for piece, i in self._ids.items()}
         values |= {i: bytes([byte]) for byte, i in enumerate(self._bytes)}
         self.bytes_of = [values.get(i, b"") for i in range(size)]
-        self._written = {i: self.bytes_of[i] for i in values} | {self._library.unk_id(): " ⁇ ".encode()}
+        values[self._library.unk_id()] = " ⁇ ".encode()
+        self._written = [values.get(i, b"") for i in range(size)]
 
     def __reduce__(self):
         return PieceCoder, (self._model,)
 
-    def _merged(self, text: str) -> list[str]:
-        """The pieces of a short text by merging: the best pair first, of equal ones the leftmost."""
-        parts = list(text)
-        while True:
-            pairs = [a + b for a, b in zip(parts, parts[1:])]
-            known = [(-self._scores[pair], place) for place, pair in enumerate(pairs) if pair in self._scores]
-            if not known:
-                return parts
-            place = min(known)[1]
-            parts[place : place + 2] = [pairs[place]]
-
     def _stay_apart(self, before: str, piece: str) -> bool:
-        """Whether merging gives ``before`` and ``piece`` where the two stand next to each other."""
-        return self._merged(before + piece) == ([before, piece] if before else [piece])
+        """Whether merging gives ``before`` and ``piece`` where the two stand next to each other.
+
+        Merging joins the best pair of neighbours first, of equal ones the leftmost.
+        """
+        parts, left = [*before, *piece], len(before)
+        rank = self._ranks.get
+        pairs = [rank(a + b, _NO_PIECE) for a, b in zip(parts, parts[1:])]
+        while pairs and (best := min(pairs)) < _NO_PIECE:
+            place = pairs.index(best)
+            if place == left - 1:  # a piece across the border
+                return False
+            left -= place < left
+            joined = parts[place] + parts.pop(place + 1)
+            parts[place] = joined
+            del pairs[place]
+            if place:
+                pairs[place - 1] = rank(parts[place - 1] + joined, _NO_PIECE)
+            if place < len(pairs):
+                pairs[place] = rank(joined + parts[place + 1], _NO_PIECE)
+        return len(parts) == (2 if before else 1)
 
     def _next_shorter(self, piece: str) -> str:
         return next((piece[:n] for n in range(len(piece) - 1, 1, -1) if piece[:n] in self._ids), piece[:1])
 
+    def _longest(self, text: str, place: int) -> str:
+        """The longest piece that starts at a place of a text, or the character there if none does."""
+        part = text[place : place + self._reach]
+        for last, piece in self._starts.iter_long(part):
+            if last + 1 == len(piece):
+                return piece
+            break
+        return part[:1]
+
     def split(self, text: str) -> list[str]:
         """The pieces of a text, characters without a piece by themselves."""
-        longest, known = list(text), None
-        for last, piece in self._starts.iter(text[::-1]):
-            if last != known:  # of the pieces that start at one place, the longest comes first
-                longest[-1 - last] = piece
-                known = last
-        longest.append("")
         failed, fits = bytearray(len(text) // 8 + 1), self._fits
         taken: list[str] = []
-        place, piece = 0, longest[0]
+        place, piece = 0, self._longest(text, 0)
         while piece:
             end = place + len(piece)
             if not failed[end >> 3] >> (end & 7) & 1 and fits(taken[-1] if taken else "", piece):
                 taken.append(piece)
-                place, piece = end, longest[end]
+                place, piece = end, self._longest(text, end)
             elif len(piece) > 1:
                 piece = self._shorter(piece)
             else:
@@ -116,19 +136,20 @@ class PieceCoder(dict):
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text's pieces, without those that mark its start and end."""
-        normal = self._library.normalize(text)
-        found: list[int] = []
-        for word in _WORD.findall(normal) if self._alone else [normal]:
-            found += self[word]
-        return found
+        stretches = self._stretches.findall(self._library.normalize(text))
+        return list(chain.from_iterable(map(self.__getitem__, stretches)))
+
+    def keeps(self, text: str) -> bool:
+        """Whether the pieces of a text spell it exactly, after one space."""
+        return SPACE not in text and self._library.normalize(text) == f" {text}".replace(" ", SPACE)
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids; the space that encoding puts in front is taken off again.
 
         Ids that mark the start or end have no text. Bytes that are no UTF-8 become U+FFFD each.
         """
-        written = b"".join([self._written.get(i, b"") for i in ids]).decode(errors="replace")
-        first = next((i for i in ids if i in self._written), None)
+        written = b"".join(map(self._written.__getitem__, ids)).decode(errors="replace")
+        first = next((i for i in ids if self._written[i]), None)
         return written[1:] if first is not None and self.pieces[first].startswith(SPACE) else written
 
 

@@ -39,7 +39,7 @@ def struct_udf(function: Callable, schema: str):
     fields = _arrow_schema(schema)
 
     def apply(*arguments: pa.Array) -> pa.Array:
-        columns = function(*(a.to_pylist() for a in arguments))
+        columns = function(*map(_python_values, arguments))
         arrays = [pa.array(c, type=f.type) for c, f in zip(columns, fields)]
         return pa.StructArray.from_arrays(arrays, fields=list(fields))
 
@@ -47,6 +47,20 @@ def struct_udf(function: Callable, schema: str):
     return F.arrow_udf(_with_arity(apply, function), StructType.fromDDL(schema))
 
 
+def _python_values(column: pa.Array) -> list:
+    """The column's rows as Python values; lists of numbers are converted all at once."""
+    if not pa.types.is_list(column.type) or not pa.types.is_integer(column.type.value_type):
+        return column.to_pylist()
+    flat = column.flatten()
+    if flat.null_count:
+        return column.to_pylist()
+    numbers, rows, start = flat.to_numpy(), [], 0
+    for length in column.value_lengths().to_pylist():
+        rows.append(None if length is None else numbers[start : start + length].tolist())
+        start += length or 0
+    return rows
+
+
 def _with_arity(apply: Callable, function: Callable) -> Callable:
     return (lambda a: apply(a)) if function.__code__.co_argcount == 1 else (lambda a, b: apply(a, b))
 
