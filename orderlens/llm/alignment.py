@@ -144,16 +144,22 @@ def _one_group(a: np.ndarray, b: np.ndarray) -> Groups:
     return closed_groups(a, np.zeros(len(a), dtype=np.int64), b, np.zeros(len(b), dtype=np.int64))
 
 
-def fragment(a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray) -> Fragment:
-    """The fragment of the tokens that end in one stretch of bytes."""
+def fragment(
+    a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray, begins_text: bool = False
+) -> Fragment:
+    """The fragment of the tokens that end in one stretch of bytes.
+
+    In the first stretch of a text no group began earlier, so its first group is an inner one too.
+    """
     common = np.intersect1d(a_ends, b_ends, assume_unique=True)
     if not len(common):
         return Fragment((a, b), None, (_no_tokens(), _no_tokens()))
     a_groups, b_groups = np.searchsorted(common, a_ends), np.searchsorted(common, b_ends)
-    parts = [(ids[g == 0], ids[g == len(common)]) for ids, g in ((a, a_groups), (b, b_groups))]
-    in_a, in_b = (0 < a_groups) & (a_groups < len(common)), (0 < b_groups) & (b_groups < len(common))
-    inner = closed_groups(a[in_a], a_groups[in_a] - 1, b[in_b], b_groups[in_b] - 1)
-    return Fragment((parts[0][0], parts[1][0]), inner, (parts[0][1], parts[1][1]))
+    first = 0 if begins_text else 1
+    i, j = np.searchsorted(a_groups, (first, len(common)))
+    k, m = np.searchsorted(b_groups, (first, len(common)))
+    inner = closed_groups(a[i:j], a_groups[i:j] - first, b[k:m], b_groups[k:m] - first)
+    return Fragment((a[:i], b[:k]), inner, (a[j:], b[m:]))
 
 
 class TokenReader:
@@ -178,30 +184,30 @@ class TokenReader:
             if token not in special
         }
         self._fast = tiktoken.Encoding("byte-level", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._a_bytes = [b""] * (max(ranks.values()) + 1)
+        self._a_lengths = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         for token, number in ranks.items():
-            self._a_bytes[number] = token
+            self._a_lengths[number] = len(token)
         self._pieces = PieceCoder(piece_model)
-        self._a_lengths = np.array([len(t) for t in self._a_bytes])
         self._b_lengths = np.array([len(t) for t in self._pieces.bytes_of])
 
     def read(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
-        """Ids and ends of A's tokens and of B's, or None if the text has no tokens."""
-        if not text:
-            return None
+        """Ids and ends of A's tokens and of B's, or None if the text has no tokens.
+
+        A has a token for every byte and changes none. B spells out its normal form of the text.
+        """
         spaced = f" {text}"
+        if not text or not self._pieces.keeps(text):
+            return None
         if _LONG_SPACE.search(spaced):  # too deep for the fast library
             a = self._library.encode(spaced, add_special_tokens=False).ids
         else:
             a = self._fast.encode_ordinary(spaced)
-        b = self._pieces.encode(text)
-        source = spaced.encode()
-        if b"".join([self._a_bytes[i] for i in a]) != source:
-            return None
-        if b"".join([self._pieces.bytes_of[i] for i in b]) != source:
+        ids = np.array(a, dtype=np.int32), np.array(self._pieces.encode(text), dtype=np.int32)
+        ends = self._a_lengths[ids[0]].cumsum(), self._b_lengths[ids[1]].cumsum()
+        size = len(spaced.encode())
+        if ends[0][-1] != size or ends[1][-1] != size:
             return None
-        ids = np.array(a, dtype=np.int32), np.array(b, dtype=np.int32)
-        return ids[0], self._a_lengths[ids[0]].cumsum(), ids[1], self._b_lengths[ids[1]].cumsum()
+        return ids[0], ends[0], ids[1], ends[1]
 
 
 @lru_cache(2)
@@ -223,7 +229,7 @@ def _read_texts(models, chunk_bytes: int):
             return
         a, a_ends, b, b_ends = tokens
         if a_ends[-1] <= chunk_bytes:
-            found = fragment(*tokens).groups()
+            found = fragment(*tokens, begins_text=True).groups()
             figures = len(a), len(b), found.number, _digest(found), found.pairs, found.times
             yield row, doc_id, None, *figures, None, None, None, None
             return
@@ -258,7 +264,7 @@ def _as_fragment(row: tuple) -> Fragment:
 def _stretches(batches) -> Iterator[tuple]:
     for row, part, n_a, n_b, a, a_ends, b, b_ends in rows_of(batches):
         ids = np.array(a, dtype=np.int32), np.array(b, dtype=np.int32)
-        found = fragment(ids[0], np.array(a_ends, dtype=np.int64), ids[1], np.array(b_ends, dtype=np.int64))
+        found = fragment(ids[0], np.array(a_ends, dtype=np.int64), ids[1], np.array(b_ends, dtype=np.int64), part == 0)
         yield [[value] for value in (row, part, n_a, n_b, *_as_row(found))]
 
 
