@@ -274,6 +274,16 @@ def order_level_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.order_level_rollup(_cleaned(spark, data_dir))
 
 
+def late_delivery_by_customer_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late rate and delay per customer state and shipping mode."""
+    return reports.late_delivery_by_customer_region(_cleaned(spark, data_dir))
+
+
+def discount_margin_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Margin and profit per category and discount band."""
+    return reports.discount_margin_curve(_cleaned(spark, data_dir))
+
+
 # Freight bills and catalog --------------------------------------------------------------
 
 
@@ -324,6 +334,11 @@ def shipping_mode_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.shipping_mode_tradeoff(_cleaned(spark, data_dir), _current_charges(spark, data_dir))
 
 
+def profit_after_shipping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit per category once each order's shipping charges are spread over its lines."""
+    return insights.profit_after_shipping(_cleaned(spark, data_dir), _current_charges(spark, data_dir))
+
+
 def carrier_cost_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freight billed per shipping mode and carrier, per order and as a share of the mode."""
     return insights.carrier_cost_by_mode(_cleaned(spark, data_dir), _current_charges(spark, data_dir))

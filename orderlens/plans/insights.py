@@ -35,6 +35,31 @@ def high_shipping_share(cleaned: DataFrame, current: DataFrame, threshold: float
     )
 
 
+def profit_after_shipping(cleaned: DataFrame, current: DataFrame) -> DataFrame:
+    """Profit per category after shipping, each order's charges spread over its lines by sales.
+
+    Lines are added up per order and category first; only these sums meet the charges.
+    """
+    parts = cleaned.groupBy("order_id", "category_name").agg(
+        F.count(F.lit(1)).alias("lines"), money_sum("sales").alias("sales"), money_sum("profit").alias("profit")
+    )
+    order_sales = F.sum("sales").over(Window.partitionBy("order_id"))
+    share = parts.withColumn("share", safe_divide(F.col("sales"), order_sales))
+    charged = share.join(shipping_cost_per_order(current), "order_id", "left").withColumn(
+        "shipping", F.coalesce(F.col("shipping_cost") * F.col("share"), F.lit(0.0))
+    )
+    per_category = charged.where("category_name is not null").groupBy("category_name").agg(
+        F.sum("lines").alias("n_lines"),
+        money_sum("sales").alias("sales_sum"),
+        money_sum("profit").alias("profit_sum"),
+        money_sum("shipping").alias("shipping_cost_sum"),
+    )
+    after = F.col("profit_sum") - F.col("shipping_cost_sum")
+    return per_category.withColumn("profit_after_shipping", after).withColumn(
+        "margin_after_shipping_pct", safe_divide(F.lit(100.0) * after, F.col("sales_sum"))
+    ).orderBy("category_name")
+
+
 def shipping_mode_tradeoff(cleaned: DataFrame, current: DataFrame, baseline: str = BASELINE_MODE) -> DataFrame:
     """Per shipping mode: mean shipping cost per order and mean delivery days, against a baseline.
 

@@ -256,6 +256,19 @@ SELECT shipping_mode, market, CAST(count(*) AS BIGINT) AS n_lines, avg(late_deli
   avg(delivery_delay) AS avg_delay
 FROM cleaned WHERE shipping_mode IS NOT NULL AND market IS NOT NULL GROUP BY shipping_mode, market""")
 
+LATE_DELIVERY_BY_CUSTOMER_REGION_SQL = with_cleaned("""
+SELECT customer_state, shipping_mode, CAST(count(*) AS BIGINT) AS n_lines, avg(late_delivery_risk) AS late_rate,
+  avg(delivery_delay) AS avg_delay
+FROM cleaned WHERE shipping_mode IS NOT NULL AND customer_state IS NOT NULL GROUP BY customer_state, shipping_mode""")
+
+DISCOUNT_MARGIN_CURVE_SQL = with_cleaned(f"""
+SELECT category_name, CASE WHEN discount_rate <= 0 THEN '0%' WHEN discount_rate <= 5e-2 THEN '0-5%'
+    WHEN discount_rate <= 1e-1 THEN '5-10%' WHEN discount_rate <= 15e-2 THEN '10-15%'
+    WHEN discount_rate <= 2e-1 THEN '15-20%' ELSE 'over 20%' END AS discount_band,
+  CAST(count(*) AS BIGINT) AS n_lines, {_money_mean('profit_margin_pct')} AS profit_margin_pct_mean,
+  {_money_sum('profit')} AS profit_sum
+FROM cleaned WHERE category_name IS NOT NULL AND discount_rate IS NOT NULL GROUP BY 1, 2""")
+
 DELIVERY_DELAY_DISTRIBUTION_SQL = with_cleaned("""
 SELECT shipping_mode, delivery_delay, CAST(count(*) AS BIGINT) AS n_lines,
   count(*) * 1e2 / sum(count(*)) OVER (PARTITION BY shipping_mode) AS share_pct
@@ -369,6 +382,22 @@ SELECT CAST(count(*) AS BIGINT) AS n_orders,
   count(*) FILTER (WHERE coalesce(s.shipping_cost, 0) > 0.15 * o.order_value) * 1e2 / nullif(count(*), 0) AS high_pct
 FROM orders o LEFT JOIN ship s USING (order_id)""")
 
+PROFIT_AFTER_SHIPPING_SQL = with_cleaned(f""",
+{_CURRENT_CHARGES},
+ship AS (SELECT order_id, {_money_sum('amount')} AS shipping_cost FROM current_charges GROUP BY order_id),
+lines AS (
+  SELECT c.category_name, c.sales, c.profit,
+    coalesce(s.shipping_cost, 0) * c.sales / sum(c.sales) OVER (PARTITION BY c.order_id) AS shipping
+  FROM cleaned c LEFT JOIN ship s USING (order_id)
+), sums AS (
+  SELECT category_name, CAST(count(*) AS BIGINT) AS n_lines, {_money_sum('sales')} AS sales_sum,
+    {_money_sum('profit')} AS profit_sum, {_money_sum('shipping')} AS shipping_cost_sum
+  FROM lines WHERE category_name IS NOT NULL GROUP BY category_name
+)
+SELECT *, profit_sum - shipping_cost_sum AS profit_after_shipping,
+  1e2 * (profit_sum - shipping_cost_sum) / nullif(sales_sum, 0) AS margin_after_shipping_pct
+FROM sums""")
+
 SHIPPING_MODE_TRADEOFF_SQL = with_cleaned(f""",
 {_CURRENT_CHARGES},
 orders AS (

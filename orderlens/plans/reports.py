@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.numeric import money_mean, money_sum, round2_half_even, safe_divide
 
+# Upper bounds of the discount bands above 0%; higher rates are "over 20%".
+DISCOUNT_BANDS = [(0.05, "0-5%"), (0.1, "5-10%"), (0.15, "10-15%"), (0.2, "15-20%")]
+
 
 def _keyed(df: DataFrame, keys: list[str]) -> DataFrame:
     cond = None
@@ -258,6 +261,31 @@ def late_rate_by_mode_market(cleaned: DataFrame) -> DataFrame:
     ).orderBy(*keys)
 
 
+def late_delivery_by_customer_region(cleaned: DataFrame) -> DataFrame:
+    """Late rate and mean delay per customer state and shipping mode."""
+    keys = ["customer_state", "shipping_mode"]
+    return _keyed(cleaned, keys).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.avg("late_delivery_risk").alias("late_rate"),
+        F.avg("delivery_delay").alias("avg_delay"),
+    ).orderBy(*keys)
+
+
+def discount_margin_curve(cleaned: DataFrame) -> DataFrame:
+    """Mean row margin and profit per category and discount band."""
+    band = F.when(F.col("discount_rate") <= 0.0, "0%")
+    for limit, label in DISCOUNT_BANDS:
+        band = band.when(F.col("discount_rate") <= limit, label)
+    keys = ["category_name", "discount_band"]
+    known = cleaned.where("discount_rate is not null")
+    banded = known.withColumn("discount_band", band.otherwise("over 20%"))
+    return _keyed(banded, keys).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        money_mean("profit_margin_pct").alias("profit_margin_pct_mean"),
+        money_sum("profit").alias("profit_sum"),
+    ).orderBy(*keys)
+
+
 def delivery_delay_distribution(cleaned: DataFrame) -> DataFrame:
     """Share of each delivery delay within its shipping mode."""
     keys = ["shipping_mode", "delivery_delay"]

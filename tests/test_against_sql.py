@@ -37,6 +37,9 @@ CASES = {
     "monthly_kpi": (jobs.monthly_kpi, sql.MONTHLY_KPI_SQL),
     "department_summary": (jobs.department_summary, sql.DEPARTMENT_SUMMARY_SQL),
     "late_rate_by_mode_market": (jobs.late_rate_by_mode_market, sql.LATE_RATE_BY_MODE_MARKET_SQL),
+    "late_delivery_by_customer_region": (jobs.late_delivery_by_customer_region, sql.LATE_DELIVERY_BY_CUSTOMER_REGION_SQL),
+    "discount_margin_curve": (jobs.discount_margin_curve, sql.DISCOUNT_MARGIN_CURVE_SQL),
+    "profit_after_shipping": (jobs.profit_after_shipping, sql.PROFIT_AFTER_SHIPPING_SQL),
     "delivery_delay_distribution": (jobs.delivery_delay_distribution, sql.DELIVERY_DELAY_DISTRIBUTION_SQL),
     "discount_impact_by_category": (jobs.discount_impact_by_category, sql.DISCOUNT_IMPACT_BY_CATEGORY_SQL),
     "weekday_profile": (jobs.weekday_profile, sql.WEEKDAY_PROFILE_SQL),

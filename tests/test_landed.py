@@ -14,6 +14,7 @@ from orderlens.functions.missing import NA_TOKENS
 from orderlens.plans.ingest import IncrementalIngester, ingest_landed_csv
 from orderlens.session import new_path
 from orderlens.sources import landed
+from orderlens.streaming.files import start_landed_csv
 
 from comparing import data_root
 
@@ -179,3 +180,22 @@ def test_landed_table_matches_pandas(spark):
     assert len(got) == len(expected)
     for g, e in zip(got, expected):
         assert all(a == b or (isinstance(a, float) and abs(a - b) < 1e-9) for a, b in zip(g, e)), (g, e)
+
+
+def test_stream_takes_each_file_once_over_restarts(spark):
+    files = _files()
+    source, state, checkpoint = (new_path(spark, name) for name in ("deliveries", "state", "checkpoint"))
+
+    def run(checkpoint: str) -> None:
+        deliveries = spark.readStream.schema(LANDED_SCHEMA).parquet(source)
+        start_landed_csv(deliveries, state, checkpoint).awaitTermination()
+
+    for part in (files[:1], files[1:3], files[3:]):
+        spark.createDataFrame(part, LANDED_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        run(checkpoint)
+    ingester = IncrementalIngester(spark, state)
+    expected = sorted(_brute_force(files[:3]))
+    assert sorted(tuple(r) for r in ingester.records().collect()) == expected
+    # A stream that lost its checkpoint reads every file again and adds nothing.
+    run(new_path(spark, "checkpoint"))
+    assert sorted(tuple(r) for r in ingester.records().collect()) == expected
