@@ -75,18 +75,13 @@ NO_GROUPS = Groups("", 0, np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int6
 
 
 @lru_cache(1)
-def _written() -> tuple[dict, ...]:
-    """Ids as text with the mark that follows them: within a side, between sides, between groups."""
+def _written(bits: int) -> np.ndarray:
+    """Ids below 2**bits as text with the mark that follows them.
 
-    class Written(dict):
-        def __init__(self, mark: str):
-            self.mark = mark
-
-        def __missing__(self, number: int) -> str:
-            self[number] = found = f"{number}{self.mark}"
-            return found
-
-    return Written(","), Written("|"), Written(";")
+    Row 0 is for ids followed by one of their own side, row 1 for the last of A's side, row 2 for
+    the last of a group.
+    """
+    return np.array([[f"{number}{mark}" for number in range(1 << bits)] for mark in ",|;"], dtype=object)
 
 
 def _counted(ids: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -105,8 +100,8 @@ def closed_groups(a: np.ndarray, a_groups: np.ndarray, b: np.ndarray, b_groups:
     order = np.argsort(sides, kind="stable")
     sides = sides[order]
     marks = np.where(np.diff(sides, append=number * 2) > 0, 1 + (sides & 1), 0)
-    written = _written()
-    text = "".join([written[m][i] for m, i in zip(marks.tolist(), ids[order].tolist())])[:-1]
+    written = _written(max(16, int(ids.max()).bit_length()))
+    text = "".join(written[marks, ids[order]].tolist())[:-1]
     group, left, left_times = _counted(a, a_groups)
     other, right, right_times = _counted(b, b_groups)
     starts = np.searchsorted(other, np.arange(number + 1))
@@ -166,6 +161,7 @@ class TokenReader:
     """Ids of both tokenizers and the byte lengths of their tokens."""
 
     def __init__(self, byte_model: str, piece_model: bytes):
+        import sentencepiece
         import tiktoken
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
@@ -187,6 +183,8 @@ class TokenReader:
         self._a_lengths = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         for token, number in ranks.items():
             self._a_lengths[number] = len(token)
+        # The library encodes faster than PieceCoder, to the same ids, and keeps no words in memory.
+        self._piece_library = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         self._pieces = PieceCoder(piece_model)
         self._b_lengths = np.array([len(t) for t in self._pieces.bytes_of])
 
@@ -201,8 +199,8 @@ class TokenReader:
         if _LONG_SPACE.search(spaced):  # too deep for the fast library
             a = self._library.encode(spaced, add_special_tokens=False).ids
         else:
-            a = self._fast.encode_ordinary(spaced)
-        ids = np.array(a, dtype=np.int32), np.array(self._pieces.encode(text), dtype=np.int32)
+            a = self._fast.encode_to_numpy(spaced)
+        ids = np.array(a, dtype=np.int32), np.array(self._piece_library.encode(text), dtype=np.int32)
         ends = self._a_lengths[ids[0]].cumsum(), self._b_lengths[ids[1]].cumsum()
         size = len(spaced.encode())
         if ends[0][-1] != size or ends[1][-1] != size:
