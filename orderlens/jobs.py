@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.columns import COST_COLUMNS
-from orderlens.operators import cleaning, distribution, profiling, quality
+from orderlens.operators import cleaning, distribution, profiling, quality, repair
 from orderlens.operators.quantiles import exact_quantiles, quantiles_frame
 from orderlens.operators import approximate
-from orderlens.plans import charges, exports, ingest, insights, late_risk, pipeline, prepared, reports, versions
+from orderlens.plans import charges, exports, ingest, insights, late_risk, pipeline, planning, prepared, reports, versions
 from orderlens.sources import landed as landed_source
 from orderlens.operators.upsert import upsert_into
-from orderlens.session import new_path, work_dir
+from orderlens.session import materialize, new_path, work_dir
 from orderlens.sources import tables
 
 
@@ -49,6 +49,14 @@ def clean_lines_core(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_lines_core(tables.supply_lines(spark, data_dir))
 
 
+def repair_missing_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the export with bad costs recomputed from other amounts; returns the repaired lines."""
+    written = materialize(repair.repair_costs(standardize_missing(spark, data_dir)), "repaired_lines")
+    return written.where(F.size("repaired") > 0).select(
+        "line_id", "exported_at", "repaired", "product_price", "sales", "item_total"
+    )
+
+
 def normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Core rows with stripped and re-cased report labels."""
     return cleaning.normalize_labels(clean_lines_core(spark, data_dir))
@@ -284,6 +292,21 @@ def discount_margin_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.discount_margin_curve(_cleaned(spark, data_dir))
 
 
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals for every combination of year, market, category and shipping mode, with subtotals."""
+    return planning.dashboard_cube(_cleaned(spark, data_dir))
+
+
+def yearly_cost_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's yearly change in item cost by volume, unit cost, new and dropped products."""
+    return planning.yearly_cost_drivers(_cleaned(spark, data_dir))
+
+
+def products_ordered_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that share orders, with their lift over chance."""
+    return planning.products_ordered_together(_cleaned(spark, data_dir))
+
+
 # Freight bills and catalog --------------------------------------------------------------
 
 
@@ -339,6 +362,13 @@ def profit_after_shipping(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.profit_after_shipping(_cleaned(spark, data_dir), _current_charges(spark, data_dir))
 
 
+def unbilled_freight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose freight is not billed yet at each month end, and what it costs once billed."""
+    return planning.unbilled_freight(
+        order_level_rollup(spark, data_dir), tables.shipping_charges(spark, data_dir), _current_charges(spark, data_dir)
+    )
+
+
 def carrier_cost_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freight billed per shipping mode and carrier, per order and as a share of the mode."""
     return insights.carrier_cost_by_mode(_cleaned(spark, data_dir), _current_charges(spark, data_dir))

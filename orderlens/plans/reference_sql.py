@@ -496,3 +496,79 @@ SELECT line_id, count(*) AS n_exports, list(status ORDER BY exported_at) AS stat
   count(*) FILTER (WHERE place > 1 AND status IS DISTINCT FROM before) AS n_changes,
   min(exported_at) AS first_exported_at, max(exported_at) AS last_exported_at
 FROM neighbours GROUP BY line_id"""
+
+DASHBOARD_CUBE_SQL = with_cleaned(f"""
+SELECT order_year, market, category_name, shipping_mode, count(*) AS n_lines,
+  count(DISTINCT order_id) AS n_orders, count(DISTINCT order_customer_id) AS n_customers,
+  {_money_sum('item_total')} AS item_total_sum, {_money_sum('sales')} AS sales_sum,
+  {_money_sum('profit')} AS profit_sum, avg(late_delivery_risk) AS late_rate
+FROM cleaned GROUP BY CUBE (order_year, market, category_name, shipping_mode)
+HAVING (grouping(order_year) = 1 OR order_year IS NOT NULL) AND (grouping(market) = 1 OR market IS NOT NULL)
+  AND (grouping(category_name) = 1 OR category_name IS NOT NULL)
+  AND (grouping(shipping_mode) = 1 OR shipping_mode IS NOT NULL)""")
+
+YEARLY_COST_DRIVERS_SQL = with_cleaned(f""",
+sold AS (
+  SELECT product_id, category_name, order_year AS y, {_money_sum('item_total')} AS cost, sum(quantity) AS units
+  FROM cleaned WHERE quantity > 0 AND order_year IS NOT NULL AND category_name IS NOT NULL GROUP BY ALL
+),
+years AS (SELECT DISTINCT y FROM sold WHERE y - 1 IN (SELECT y FROM sold)),
+both_years AS (
+  SELECT coalesce(n.category_name, p.category_name) AS category_name, coalesce(n.y, p.y + 1) AS y,
+    n.cost, n.units, p.cost AS prev_cost, p.units AS prev_units
+  FROM sold n FULL JOIN sold p ON n.product_id = p.product_id AND n.category_name = p.category_name AND n.y = p.y + 1
+)
+SELECT category_name, CAST(y AS INTEGER) AS order_year, coalesce(sum(cost), 0) AS cost, coalesce(sum(prev_cost), 0) AS prev_cost,
+  coalesce(sum((units - prev_units) * prev_cost / prev_units), 0) AS volume_effect,
+  coalesce(sum((cost / units - prev_cost / prev_units) * units), 0) AS unit_cost_effect,
+  coalesce(sum(cost) FILTER (WHERE prev_cost IS NULL), 0) AS new_effect,
+  coalesce(-sum(prev_cost) FILTER (WHERE cost IS NULL), 0) AS dropped_effect
+FROM both_years WHERE y IN (SELECT y FROM years) GROUP BY category_name, y""")
+
+PRODUCTS_ORDERED_TOGETHER_SQL = with_cleaned(""",
+held AS (SELECT DISTINCT order_id, product_id FROM cleaned),
+alone AS (SELECT product_id, count(*) AS n FROM held GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS n_orders
+  FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY ALL
+)
+SELECT product_a, product_b, n_orders, a.n AS n_orders_a, b.n AS n_orders_b,
+  CAST(n_orders AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM cleaned) / (a.n * b.n) AS lift
+FROM pairs JOIN alone a ON a.product_id = product_a JOIN alone b ON b.product_id = product_b""")
+
+UNBILLED_FREIGHT_SQL = with_cleaned(f""",
+{_CURRENT_CHARGES},
+placed AS (
+  SELECT order_id, date_trunc('month', min(order_date)) AS m FROM cleaned
+  GROUP BY order_id HAVING min(order_date) IS NOT NULL
+),
+billed AS (
+  SELECT order_id, date_trunc('month', min(billed_at)) AS billed FROM shipping_charges
+  WHERE lower({_strip('charge_type')}) = 'freight' GROUP BY order_id
+),
+amounts AS (
+  SELECT order_id, {_money_sum('amount')} AS amount FROM current_charges
+  WHERE lower({_strip('charge_type')}) = 'freight' GROUP BY order_id
+),
+months AS (SELECT DISTINCT m AS as_of FROM placed)
+SELECT CAST(year(as_of) AS INTEGER) AS year, CAST(month(as_of) AS INTEGER) AS month, count(*) AS n_orders,
+  count(*) FILTER (WHERE billed > as_of) AS n_billed_later, count(*) FILTER (WHERE billed IS NULL) AS n_never_billed,
+  coalesce(sum(amount) FILTER (WHERE billed > as_of), 0) AS later_billed_sum
+FROM months JOIN placed ON m <= as_of LEFT JOIN billed USING (order_id) LEFT JOIN amounts USING (order_id)
+GROUP BY as_of""")
+
+REPAIR_MISSING_COSTS_SQL = f"""
+WITH std AS ({STANDARDIZED_SQL}),
+totals AS (SELECT *, CASE WHEN item_total > 0 THEN item_total ELSE sales_per_customer END AS new_total FROM std),
+sold AS (SELECT *, CASE WHEN sales > 0 THEN sales ELSE new_total + discount END AS new_sales FROM totals),
+priced AS (
+  SELECT *, CASE WHEN product_price > 0 THEN product_price ELSE new_sales / nullif(quantity, 0) END AS new_price FROM sold
+)
+SELECT line_id, exported_at,
+  list_filter([CASE WHEN coalesce(product_price <= 0, true) THEN 'product_price' END,
+    CASE WHEN coalesce(sales <= 0, true) THEN 'sales' END,
+    CASE WHEN coalesce(item_total <= 0, true) THEN 'item_total' END], lambda c: c IS NOT NULL) AS repaired,
+  new_price AS product_price, new_sales AS sales, new_total AS item_total
+FROM priced
+WHERE new_price > 0 AND new_sales > 0 AND new_total > 0
+  AND NOT coalesce(product_price > 0 AND sales > 0 AND item_total > 0, false)"""

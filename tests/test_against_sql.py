@@ -60,6 +60,11 @@ CASES = {
     "referential_checks": (jobs.referential_checks, sql.REFERENTIAL_CHECKS_SQL),
     "catalog_price_drift": (jobs.catalog_price_drift, sql.CATALOG_PRICE_DRIFT_SQL),
     "product_profit_ranking": (jobs.product_profit_ranking, sql.PRODUCT_PROFIT_RANKING_SQL),
+    "repair_missing_costs": (jobs.repair_missing_costs, sql.REPAIR_MISSING_COSTS_SQL),
+    "dashboard_cube": (jobs.dashboard_cube, sql.DASHBOARD_CUBE_SQL),
+    "yearly_cost_drivers": (jobs.yearly_cost_drivers, sql.YEARLY_COST_DRIVERS_SQL),
+    "products_ordered_together": (jobs.products_ordered_together, sql.PRODUCTS_ORDERED_TOGETHER_SQL),
+    "unbilled_freight": (jobs.unbilled_freight, sql.UNBILLED_FREIGHT_SQL),
 }
 
 FOLDERS = ["sf0.001", "odd"]
