@@ -17,7 +17,8 @@ from orderlens.columns import COST_COLUMNS
 from orderlens.operators import cleaning, distribution, profiling, quality, repair
 from orderlens.operators.quantiles import exact_quantiles, quantiles_frame
 from orderlens.operators import approximate
-from orderlens.plans import charges, exports, ingest, insights, late_risk, pipeline, planning, prepared, reports, versions
+from orderlens.plans import charges, exports, ingest, insights, landed_reports, late_risk
+from orderlens.plans import pipeline, planning, prepared, reports, versions
 from orderlens.sources import landed as landed_source
 from orderlens.operators.upsert import upsert_into
 from orderlens.session import materialize, new_path, work_dir
@@ -410,6 +411,12 @@ def ingest_landed_csv_incremental(spark: SparkSession, data_dir: str) -> DataFra
     return ingester.run(tables.landed_files(spark, data_dir))
 
 
+def landed_csv_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the landed files, publish their cleaned table and return all cells of its reports."""
+    records = ingest_landed_csv_incremental(spark, data_dir).drop("file_id", "record_no")
+    return landed_reports.publish_reports(records, new_path(spark, "landed_reports"))
+
+
 def landed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file: records, short records, missing cells, header check, redelivery."""
     return landed_source.file_audit(tables.landed_files(spark, data_dir))

@@ -30,9 +30,10 @@ def _rounded(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.withColumns({c: round2_half_even(F.col(c)) for c in columns})
 
 
-def weighted_margin(profit_sum: Column, sales_sum: Column) -> Column:
-    """Group margin as a ratio of sums, ``profit / sales * 100``, rounded; null on zero sales."""
-    return round2_half_even(safe_divide(profit_sum, sales_sum) * F.lit(100.0))
+def weighted_margin(profit_sum: Column, sales_sum: Column, rounded: bool = True) -> Column:
+    """Group margin as a ratio of sums, ``profit / sales * 100``; null on zero sales."""
+    margin = safe_divide(profit_sum, sales_sum) * F.lit(100.0)
+    return round2_half_even(margin) if rounded else margin
 
 
 def rank_by(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
@@ -168,8 +169,8 @@ def market_performance(cleaned: DataFrame) -> DataFrame:
     return _rounded(agg, ["sales_sum", "item_total_sum", "profit_sum", "late_delivery_risk_mean"]).orderBy("market")
 
 
-def category_summary(cleaned: DataFrame) -> DataFrame:
-    """Per category: cost, sales, profit, mean row margin and late rate, rounded."""
+def category_summary(cleaned: DataFrame, rounded: bool = True) -> DataFrame:
+    """Per category: cost, sales, profit, mean row margin and late rate."""
     agg = _keyed(cleaned, ["category_name"]).groupBy("category_name").agg(
         money_sum("item_total").alias("item_total_sum"),
         money_mean("item_total").alias("item_total_mean"),
@@ -184,10 +185,10 @@ def category_summary(cleaned: DataFrame) -> DataFrame:
         "item_total_sum", "item_total_mean", "sales_sum", "sales_mean", "profit_sum",
         "profit_margin_pct_mean", "late_delivery_risk_mean",
     ]
-    return _rounded(agg, doubles).orderBy("category_name")
+    return (_rounded(agg, doubles) if rounded else agg).orderBy("category_name")
 
 
-def _sums_with_margin(cleaned: DataFrame, keys: list[str], late_mean: bool) -> DataFrame:
+def _sums_with_margin(cleaned: DataFrame, keys: list[str], late_mean: bool, rounded: bool) -> DataFrame:
     measures = [
         money_sum("item_total").alias("item_total_sum"),
         money_sum("sales").alias("sales_sum"),
@@ -197,28 +198,27 @@ def _sums_with_margin(cleaned: DataFrame, keys: list[str], late_mean: bool) -> D
     if late_mean:
         measures.append(F.avg("late_delivery_risk").alias("late_delivery_risk_mean"))
     agg = _keyed(cleaned, keys).groupBy(*keys).agg(*measures)
-    return agg.withColumn(
-        "weighted_margin_pct", weighted_margin(F.col("profit_sum"), F.col("sales_sum"))
-    ).orderBy(*keys)
+    margin = weighted_margin(F.col("profit_sum"), F.col("sales_sum"), rounded)
+    return agg.withColumn("weighted_margin_pct", margin).orderBy(*keys)
 
 
-def region_summary(cleaned: DataFrame) -> DataFrame:
+def region_summary(cleaned: DataFrame, rounded: bool = True) -> DataFrame:
     """Per market and region: sums, late rate and weighted margin."""
-    return _sums_with_margin(cleaned, ["market", "order_region"], late_mean=True)
+    return _sums_with_margin(cleaned, ["market", "order_region"], late_mean=True, rounded=rounded)
 
 
-def monthly_kpi(cleaned: DataFrame) -> DataFrame:
+def monthly_kpi(cleaned: DataFrame, rounded: bool = True) -> DataFrame:
     """Per year and month: sums, late rate and weighted margin."""
-    return _sums_with_margin(cleaned, ["order_year", "order_month"], late_mean=True)
+    return _sums_with_margin(cleaned, ["order_year", "order_month"], late_mean=True, rounded=rounded)
 
 
-def department_summary(cleaned: DataFrame) -> DataFrame:
+def department_summary(cleaned: DataFrame, rounded: bool = True) -> DataFrame:
     """Per department: sums and weighted margin."""
-    return _sums_with_margin(cleaned, ["department_name"], late_mean=False)
+    return _sums_with_margin(cleaned, ["department_name"], late_mean=False, rounded=rounded)
 
 
-def shipping_summary(cleaned: DataFrame) -> DataFrame:
-    """Per shipping mode: count, cost, delivery days, delay, late rate and row margin, rounded."""
+def shipping_summary(cleaned: DataFrame, rounded: bool = True) -> DataFrame:
+    """Per shipping mode: count, cost, delivery days, delay, late rate and row margin."""
     agg = _keyed(cleaned, ["shipping_mode"]).groupBy("shipping_mode").agg(
         F.count("item_total").alias("item_total_count"),
         money_sum("item_total").alias("item_total_sum"),
@@ -232,7 +232,7 @@ def shipping_summary(cleaned: DataFrame) -> DataFrame:
         "item_total_sum", "item_total_mean", "actual_delivery_days_mean", "delivery_delay_mean",
         "late_delivery_risk_mean", "profit_margin_pct_mean",
     ]
-    return _rounded(agg, doubles).orderBy("shipping_mode")
+    return (_rounded(agg, doubles) if rounded else agg).orderBy("shipping_mode")
 
 
 def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
