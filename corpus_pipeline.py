@@ -27,7 +27,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that repeat across documents, and count the characters left."""
-    kept = drop_repeated_lines(docs).drop("line_counts")
+    counts = max(docs.columns, key=len) + "_"  # the last column, under a name that no other has
+    kept = drop_repeated_lines(docs).toDF(*docs.columns, counts).drop(counts)
     if "n_chars" not in docs.columns:
         return kept
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
