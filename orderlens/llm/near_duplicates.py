@@ -6,15 +6,16 @@ one place for each coordinate, gives every coordinate its minimum. Bands of coor
 similar sets into common buckets; the number of bands follows from the similarity asked for, so
 that a pair at the threshold is missed less than once in ten million.
 
-Documents with equal sets are one class from the start. Each bucket compares the full sets of
-its classes exactly and gives the links among them; buckets with the same members are compared
-once, and a bucket of more than ``BLOCK`` classes is compared in pairs of blocks, so no task
-holds more than two blocks. Groups are the connected components of the links, found by
-contraction over tables in the work folder.
+Documents with equal sets are one class from the start. Buckets with the same classes are
+compared once, on their full sets, in blocks of about ``BLOCK`` classes; the first class of a
+bucket joins each of its blocks and ties them together, so the work grows with the number of
+classes. What that leaves apart in a bucket of several blocks is then compared with all of the
+bucket: no two classes of a bucket stay unlinked without a comparison. Groups are the connected
+components of the links, found by contraction over tables in the work folder.
 
 Words are separated by ASCII white space, ASCII letters lower-cased. A text of fewer than five
 words is one run; a text without words, or a null one, has an empty set and is linked with
-nothing. Rows that repeat an id are the same document. A null id counts as the smallest.
+nothing. Rows that repeat an id are compared text by text. A null id counts as the smallest.
 """
 
 from __future__ import annotations
@@ -27,16 +28,16 @@ from itertools import groupby
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.texts import map_partitions, rows_of, struct_udf
-from orderlens.operators.joins import broadcast_if_small
 from orderlens.session import materialize
 
 SHINGLE_WORDS = 5
 BAND_SIZE = 5
 BLOCK = 512
+_FILTER_WORDS = 1 << 20
 _MISSED = 1e-7
 _PLACES = 1 << 20
 _SMALLEST = -(2**63)
@@ -131,9 +132,9 @@ def linked_groups(sets: list[np.ndarray], min_percent: int) -> np.ndarray:
 def _links(min_percent: int):
     def links(batches) -> Iterator[tuple]:
         for _, rows in groupby(rows_of(batches), key=lambda row: row[:3]):
-            members = sorted({row[3]: row[4] for row in rows}.items())
+            members = sorted({row[3:5]: row[5] for row in rows}.items())
             first = linked_groups([np.frombuffer(s, dtype=np.uint64) for _, s in members], min_percent)
-            edges = [(members[i][0], members[f][0]) for i, f in enumerate(first) if f != i]
+            edges = [(members[i][0][0], members[f][0][0]) for i, f in enumerate(first) if f != i]
             if edges:
                 yield zip(*edges)
 
@@ -141,7 +142,7 @@ def _links(min_percent: int):
 
 
 def _bucket_members(classes: DataFrame) -> DataFrame:
-    """(bucket, part_a, part_b, doc, text_id) of each class in each block pair of its buckets."""
+    """(bucket, blocks, lead, doc, text_id): the classes of each bucket that is to be compared."""
     members = classes.select("doc", "text_id", F.explode("buckets").alias("bucket"))
     member = F.xxhash64("doc", "text_id")
     # Buckets that hold the same classes have the same count and checksums; one of them is kept.
@@ -151,20 +152,83 @@ def _bucket_members(classes: DataFrame) -> DataFrame:
             F.count("*").alias("n"),
             F.bit_xor(member).alias("check_a"),
             F.bit_xor(F.xxhash64(member, F.lit(1))).alias("check_b"),
+            F.min(F.struct("doc", "text_id")).alias("lead"),
         )
         .where("n > 1")
         .groupBy("n", "check_a", "check_b")
-        .agg(F.min("bucket").alias("bucket"))
-        .select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+        .agg(F.min("bucket").alias("bucket"), F.first("lead").alias("lead"))
+        .select("bucket", _blocks(F.col("n")).alias("blocks"), "lead")
     )
-    own = F.pmod(member, F.col("blocks")).cast("int")
-    placed = members.join(chosen, "bucket").withColumn("own", own)
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    return placed.select("bucket", "own", "doc", "text_id", other).select(
+    return members.join(chosen, "bucket").select("bucket", "blocks", "lead", "doc", "text_id")
+
+
+def _blocks(n: Column) -> Column:
+    return F.ceil(n / BLOCK).cast("int")
+
+
+def _block_of(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("doc", "text_id"), blocks).cast("int")
+
+
+def _led_blocks(members: DataFrame) -> DataFrame:
+    """(bucket, part_a, part_b, doc, text_id): each bucket in blocks that share its first class."""
+    is_lead = F.struct("doc", "text_id") == F.col("lead")
+    own = F.array(_block_of(F.col("blocks")))
+    parts = F.when(is_lead, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own)
+    placed = members.select("bucket", F.explode(parts).alias("part_a"), "doc", "text_id")
+    return placed.select("bucket", "part_a", F.col("part_a").alias("part_b"), "doc", "text_id")
+
+
+def _left_apart(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs of blocks of the buckets whose classes are not all in one component yet.
+
+    The classes outside a bucket's largest component meet all classes of the bucket; those
+    inside it need not meet each other.
+    """
+    known = members.where("blocks > 1").join(components, "doc", "left")
+    known = known.select("bucket", "doc", "text_id", F.coalesce("component", "doc").alias("component"))
+    mixed = (
+        known.groupBy("bucket", "component")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("n"))
+        .where("n > largest.count")
+        .select(
+            "bucket",
+            F.col("largest.component").alias("main"),
+            _blocks(F.col("n") - F.col("largest.count")).alias("outside"),
+            _blocks(F.col("largest.count")).alias("inside"),
+        )
+    )
+    apart = F.col("component") != F.col("main")
+    outside, inside = F.col("outside"), F.col("inside")
+    own = F.when(apart, _block_of(outside)).otherwise(outside + _block_of(inside))
+    last = F.when(apart, outside + inside - 1).otherwise(outside - 1)
+    met = known.join(mixed, "bucket").select(
+        "bucket", own.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other"), "doc", "text_id"
+    )
+    return met.select(
         "bucket", F.least("own", "other").alias("part_a"), F.greatest("own", "other").alias("part_b"), "doc", "text_id"
     )
 
 
+def _probably_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose (doc, text_id) is in ``wanted``, and few others.
+
+    A Bloom filter of ``_FILTER_WORDS`` words of 64 bits is broadcast, so its size is fixed
+    however many rows are wanted; three bits of one word stand for a row.
+    """
+    word = F.pmod(F.xxhash64("doc", "text_id"), F.lit(_FILTER_WORDS)).alias("word")
+    mask = F.expr(
+        "shiftleft(1L, cast(shiftrightunsigned(xxhash64(doc, text_id), 20) & 63 as int))"
+        " | shiftleft(1L, cast(shiftrightunsigned(xxhash64(doc, text_id), 26) & 63 as int))"
+        " | shiftleft(1L, cast(shiftrightunsigned(xxhash64(doc, text_id), 32) & 63 as int))"
+    )
+    words = wanted.select(word, mask.alias("mask")).groupBy("word").agg(F.bit_or("mask").alias("bits"))
+    marked = rows.select("*", word, mask.alias("mask")).join(F.broadcast(words), "word")
+    return marked.where(F.col("bits").bitwiseAND(F.col("mask")) == F.col("mask")).drop("word", "bits", "mask")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(doc, component) for every document of ``edges`` (a, b) but the smallest of each component.
 
@@ -211,18 +275,20 @@ def near_duplicate_groups(documents: DataFrame, min_percent: int = 85) -> DataFr
     )
     classes = materialize(classes, "classes")
     members = materialize(_bucket_members(classes), "bucket-members")
-    needed = materialize(members.select("doc", "text_id").distinct(), "compared")
     full = struct_udf(lambda texts: ([shingles(t).tobytes() for t in texts],), "shingles binary")
-    sets = rows.join(broadcast_if_small(needed), ["doc", "text_id"]).select("doc", "text_id", full("text")["shingles"].alias("shingles"))
-    group = ["bucket", "part_a", "part_b"]
-    compared = (
-        members.join(materialize(sets, "shingle-sets"), ["doc", "text_id"])
-        .select(*group, "doc", "shingles")
-        .repartition(*group)
-        .sortWithinPartitions(*group)
-    )
-    edges = map_partitions(compared, _links(min_percent), "a bigint, b bigint")
-    components = connected_components(edges)
+    compared = _probably_in(rows, members.select("doc", "text_id"))
+    sets = materialize(compared.select("doc", "text_id", full("text")["shingles"].alias("shingles")), "shingle-sets")
+
+    def links(blocks: DataFrame) -> DataFrame:
+        group = ["bucket", "part_a", "part_b"]
+        rows = blocks.join(sets, ["doc", "text_id"]).select(*group, "doc", "text_id", "shingles")
+        grouped = rows.repartition(*group).sortWithinPartitions(*group)
+        return map_partitions(grouped, _links(min_percent), "a bigint, b bigint")
+
+    components = connected_components(links(_led_blocks(members)))
+    apart = materialize(_left_apart(members, components), "left-apart")
+    if not apart.isEmpty():
+        components = connected_components(components.toDF("a", "b").union(links(apart)))
     # What is not its own component: linked classes, and the copies within a class.
     moved = classes.join(components, "doc", "left").select(
         "class", F.coalesce("component", "doc").alias("component")
