@@ -2,9 +2,10 @@
 
 A document is a run of tokens followed by one end-of-text token; one longer than the longest
 sequence is cut into pieces of that length. Pieces are packed longest first. Each goes into
-the open sequence that it fills best; if it fits none, a new sequence is opened with the length
-that costs least per token it is expected to hold. At the end each sequence shrinks to the
-shortest permitted length that holds its contents.
+the open sequence that it fills best; if it fits none, a new sequence is opened. Which length to
+open for pieces of which size is chosen for all sizes together, by the cost of the whole group:
+a longer sequence may leave less room unused than two short ones. At the end each sequence
+shrinks to the shortest permitted length that holds its contents.
 
 Documents are dealt at random into groups of about ``group_bytes`` of text, and each group is
 packed by itself, so the work spreads and the last sequences of a group are all that a larger
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
@@ -47,20 +49,13 @@ def _cost(length: int) -> float:
 class BestFit:
     """Sequences being filled, found by the room that they have left."""
 
-    def __init__(self, lengths: tuple[int, ...], cost: Callable[[int], float]):
-        self.lengths = sorted(lengths)
-        self.cost = cost
+    def __init__(self):
         self.contents: list[list[int]] = []
         self.by_room: dict[int, list[int]] = {}
         self.rooms = 0  # bit r is set if a sequence has r tokens of room
 
-    def _open(self, size: int, left: int) -> int:
-        """Room of a new sequence: of the length with the least cost per token it will hold."""
-        fitting = [n for n in self.lengths if n >= size]
-        return min(fitting, key=lambda n: (self.cost(n) / min(n, size + left), n))
-
-    def place(self, piece: int, size: int, left: int) -> None:
-        """Put a piece of ``size`` tokens where it fits best; ``left`` tokens are still to come."""
+    def place(self, piece: int, size: int, length: int) -> None:
+        """Put a piece of ``size`` tokens where it fits best, or into a new sequence of ``length``."""
         fitting = self.rooms >> size
         if fitting:
             room = size + (fitting & -fitting).bit_length() - 1
@@ -68,7 +63,7 @@ class BestFit:
             if not self.by_room[room]:
                 self.rooms ^= 1 << room
         else:
-            room, sequence = self._open(size, left), len(self.contents)
+            room, sequence = length, len(self.contents)
             self.contents.append([])
         self.contents[sequence].append(piece)
         if room := room - size:
@@ -76,19 +71,43 @@ class BestFit:
             self.rooms |= 1 << room
 
 
+def _pack_with(sizes: list[int], lengths: list[int], opened: list[int]) -> list[tuple[int, list[int]]]:
+    """Pack, opening ``opened[k]`` for a piece whose shortest permitted length is ``lengths[k]``."""
+    packer = BestFit()
+    for piece in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
+        packer.place(piece, sizes[piece], opened[bisect_left(lengths, sizes[piece])])
+    used = [sum(sizes[i] for i in contents) for contents in packer.contents]
+    return [(lengths[bisect_left(lengths, total)], contents) for total, contents in zip(used, packer.contents)]
+
+
 def pack(
     sizes: list[int], lengths: tuple[int, ...] = SEQUENCE_LENGTHS, cost: Callable[[int], float] = _cost
 ) -> list[tuple[int, list[int]]]:
-    """Sequences as (length, piece numbers) for pieces of the given sizes."""
-    packer, left = BestFit(lengths, cost), sum(sizes)
-    for piece in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
-        left -= sizes[piece]
-        packer.place(piece, sizes[piece], left)
-    used = [sum(sizes[i] for i in contents) for contents in packer.contents]
-    return [
-        (next(n for n in packer.lengths if n >= total), contents)
-        for total, contents in zip(used, packer.contents)
-    ]
+    """Sequences as (length, piece numbers) for pieces of the given sizes.
+
+    Starting from the shortest length for every size, the length opened for one class of sizes
+    is changed as long as that makes the whole packing cheaper.
+    """
+    lengths = sorted(lengths)
+
+    def packed(opened: list[int]) -> tuple[float, list[tuple[int, list[int]]]]:
+        sequences = _pack_with(sizes, lengths, opened)
+        return sum(cost(length) for length, _ in sequences), sequences
+
+    opened = list(lengths)
+    least, best = packed(opened)
+    improved = True
+    while improved:
+        improved = False
+        for k in range(len(lengths) - 1):
+            for length in lengths[k:]:
+                if length == opened[k]:
+                    continue
+                changed = [*opened[:k], length, *opened[k + 1 :]]
+                total, sequences = packed(changed)
+                if total < least:
+                    least, best, opened, improved = total, sequences, changed, True
+    return best
 
 
 def _pack_group(lengths: tuple[int, ...], tokenize: Callable[[str], list[str]]):
