@@ -8,7 +8,10 @@ work folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import json
+import logging
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +20,7 @@ from orderlens.columns import COST_COLUMNS
 from orderlens.operators import cleaning, distribution, profiling, quality, repair
 from orderlens.operators.quantiles import exact_quantiles, quantiles_frame
 from orderlens.operators import approximate
-from orderlens.plans import charges, exports, ingest, insights, landed_reports, late_risk
+from orderlens.plans import charges, exports, forecasts, ingest, insights, landed_reports, late_risk
 from orderlens.plans import pipeline, planning, prepared, reports, versions
 from orderlens.sources import landed as landed_source
 from orderlens.operators.upsert import upsert_into
@@ -476,24 +479,38 @@ def write_dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 # Late-delivery risk ---------------------------------------------------------------------
 
 
-def late_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the late-risk model on lines before 2024, score 2024 lines and record the AUC.
+def _with_metrics(scored: DataFrame, name: str, measure: Callable[[DataFrame], dict[str, float]]) -> DataFrame:
+    """Write ``scored`` and, beside it as text under ``metrics``, what ``measure`` finds in it."""
+    spark = scored.sparkSession
+    out = new_path(spark, name)
+    scored.write.mode("errorifexists").parquet(f"{out}/scores")
+    written = spark.read.parquet(f"{out}/scores")
+    metrics = measure(written)
+    spark.createDataFrame([(json.dumps(metrics),)], "value string").coalesce(1).write.text(f"{out}/metrics")
+    logging.getLogger(__name__).info("%s: %s", name, metrics)
+    return written
 
-    The scores are written to the work folder with the AUC beside them (text under ``metrics``), and
-    the scored rows are returned.
-    """
-    import json
-    import logging
 
+def late_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the late-risk model on lines before 2024, score 2024 lines and record the AUC."""
     cleaned = _cleaned(spark, data_dir)
-    model = late_risk.fit(cleaned)
-    out = new_path(spark, "late_risk")
-    scored = late_risk.score(model, cleaned)
-    scored.write.mode("errorifexists").parquet(f"{out}/scores")
-    written = spark.read.parquet(f"{out}/scores")
-    auc = late_risk.area_under_roc(written)
-    spark.createDataFrame([(json.dumps({"area_under_roc": auc}),)], "value string").coalesce(1).write.text(
-        f"{out}/metrics"
-    )
-    logging.getLogger(__name__).info("late-risk model: area under ROC %.4f on scored lines", auc)
+    scored = late_risk.score(late_risk.fit(cleaned), cleaned)
+    written = _with_metrics(scored, "late_risk", lambda df: {"area_under_roc": late_risk.area_under_roc(df)})
     return written.select("line_id", "exported_at", "p_late")
+
+
+def category_cost_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each category's item cost for the months of 2024 and record the error."""
+    monthly = materialize(forecasts.monthly_category_cost(_prepared(spark, data_dir)), "monthly_category_cost")
+    forecast = forecasts.category_cost_forecast(monthly)
+    written = _with_metrics(forecast, "category_cost", lambda df: forecasts.absolute_errors(df, "forecast_cost"))
+    return written.drop("naive_cost")
+
+
+def shipping_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote the shipping cost of orders placed from 2024 on and record the error."""
+    units = forecasts.ordered_units(_cleaned(spark, data_dir))
+    orders = order_level_rollup(spark, data_dir)
+    quotes = forecasts.shipping_quotes(orders, units, _current_charges(spark, data_dir))
+    written = _with_metrics(quotes, "shipping_cost", lambda df: forecasts.absolute_errors(df, "predicted_cost"))
+    return written.drop("naive_cost")
