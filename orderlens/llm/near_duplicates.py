@@ -15,7 +15,8 @@ components of the links, found by contraction over tables in the work folder.
 
 Words are separated by ASCII white space, ASCII letters lower-cased. A text of fewer than five
 words is one run; a text without words, or a null one, has an empty set and is linked with
-nothing. Rows that repeat an id are compared text by text. A null id counts as the smallest.
+nothing. Rows that repeat an id are compared text by text. Null ids count as smaller than all
+others, and different texts without an id are different documents.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ BLOCK = 512
 _FILTER_WORDS = 1 << 20
 _MISSED = 1e-7
 _PLACES = 1 << 20
-_SMALLEST = -(2**63)
+_WITHOUT_ID = 2**60  # texts without an id are numbered from -2**63 on, one number for each text
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = np.array([pow(6364136223846793005, k, 1 << 64) for k in range(SHINGLE_WORDS)], dtype=np.uint64)
 _COLUMNS = 4096
@@ -251,13 +252,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
         known = state
 
 
+def _document() -> Column:
+    """A row's document as a number: its id, or one made from its text."""
+    return F.coalesce(
+        F.col("doc_id").cast("bigint"), F.lit(-(2**63)) + F.pmod(F.xxhash64("text"), F.lit(_WITHOUT_ID))
+    )
+
+
+def _id_of(document: str) -> Column:
+    return F.when(F.col(document) >= -(2**63) + _WITHOUT_ID, F.col(document))
+
+
 def near_duplicate_groups(documents: DataFrame, min_percent: int = 85) -> DataFrame:
     """Per row of ``documents``: doc_id, n_shingles, component_id and whether it is the one kept.
 
     Documents are linked if their sets share at least ``min_percent`` percent of their union.
     """
+    return _grouped(documents, min_percent).select(
+        _id_of("doc").alias("doc_id"),
+        "n_shingles",
+        _id_of("component").alias("component_id"),
+        (F.col("doc") == F.col("component")).alias("kept"),
+    )
+
+
+def _grouped(documents: DataFrame, min_percent: int) -> DataFrame:
+    """(doc, text_id, n_shingles, component) per row of ``documents``."""
     rows = documents.select(
-        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_SMALLEST)).alias("doc"),
+        _document().alias("doc"),
         F.xxhash64("text").alias("text_id"),
         F.col("text").cast("binary").alias("text"),
     )
@@ -293,17 +315,24 @@ def near_duplicate_groups(documents: DataFrame, min_percent: int = 85) -> DataFr
     moved = classes.join(components, "doc", "left").select(
         "class", F.coalesce("component", "doc").alias("component")
     )
-    found = sketches.join(moved, "class", "left").withColumn("component", F.coalesce("component", "doc"))
-    return found.select(
-        F.nullif("doc", F.lit(_SMALLEST)).alias("doc_id"),
-        "n_shingles",
-        F.nullif("component", F.lit(_SMALLEST)).alias("component_id"),
-        (F.col("doc") == F.col("component")).alias("kept"),
-    )
+    found = sketches.join(moved, "class", "left")
+    return found.select("doc", "text_id", "n_shingles", F.coalesce("component", "doc").alias("component"))
 
 
 def drop_near_duplicates(documents: DataFrame, min_percent: int = 80) -> DataFrame:
-    """The documents without all but the smallest id of each group of near duplicates."""
-    groups = near_duplicate_groups(documents, min_percent)
-    dropped = materialize(groups.where("not kept").select("doc_id").distinct(), "near-duplicates")
-    return documents.join(dropped, "doc_id", "left_anti")
+    """The documents without all but the smallest id of each group of near duplicates.
+
+    Of rows with the same id and text one stays; rows without words all stay.
+    """
+    groups = materialize(_grouped(documents, min_percent), "near-duplicate-groups")
+    dropped = groups.where("doc != component").select("doc").distinct()
+    kept = documents.join(dropped, _document() == dropped["doc"], "left_anti")
+    repeated = groups.where("doc = component and n_shingles > 0").groupBy("doc", "text_id").count().where("count > 1")
+    repeated = materialize(repeated, "repeated-documents")
+    if repeated.isEmpty():
+        return kept
+    same = (_document() == repeated["doc"]) & (F.xxhash64("text") == repeated["text_id"])
+    one_each = kept.join(repeated, same, "left_semi").groupBy(_document(), F.xxhash64("text"))
+    return kept.join(repeated, same, "left_anti").union(
+        one_each.agg(F.first(F.struct("*")).alias("row")).select("row.*")
+    )
