@@ -3,13 +3,17 @@
 The first job that needs cleaned lines de-duplicates the export, derives all columns and writes
 them to the work folder with the caps; later jobs, in any session that shares the folder, read
 the columns they need from there. A table is found by the state of the export's files (names,
-lengths, change times), so a changed export is cleaned again. These tables can be deleted while
+lengths, change times) and by the code that cleans them, so a changed export is cleaned again, and
+so is every export after a change of the rules. These tables can be deleted while
 no job reads them: the next job writes a new one.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
+from importlib import resources
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +23,8 @@ from orderlens.session import work_dir
 from orderlens.sinks import current_version, publish_table
 from orderlens.storage import qualified
 
-# Part of a table's name; raise it when the cleaning rules change.
-RULES_VERSION = 1
+# The files of the package that decide what a cleaned line is.
+RULES = ("columns.py", "functions", "operators", "plans/pipeline.py")
 CAPS_SCHEMA = "cap_total double, cap_sales double, high_cost_threshold double"
 
 
@@ -35,9 +39,21 @@ def files_state(spark: SparkSession, path: str) -> str:
     return f"{row['files']}-{row['bytes']}-{row['mix'] & (2**64 - 1):016x}"
 
 
+def rules_state(package: Traversable) -> str:
+    """A short text that changes with the source of the cleaning rules in ``package``."""
+    digest = hashlib.sha256()
+    for name in RULES:
+        part = package.joinpath(*name.split("/"))
+        files = [part] if part.is_file() else sorted(part.iterdir(), key=lambda f: f.name)
+        for file in files:
+            if file.name.endswith(".py"):
+                digest.update(file.name.encode() + b"\0" + file.read_bytes() + b"\0")
+    return digest.hexdigest()[:16]
+
+
 def _root(spark: SparkSession, export: str) -> str:
     state = files_state(spark, qualified(spark, export))
-    return os.path.join(work_dir(spark), "prepared_lines", f"rules{RULES_VERSION}-{state}")
+    return os.path.join(work_dir(spark), "prepared_lines", f"{rules_state(resources.files('orderlens'))}-{state}")
 
 
 def _lines(spark: SparkSession, export: str, root: str) -> DataFrame:

@@ -32,6 +32,19 @@ def test_quantiles_with_one_value_on_half_the_rows(spark):
         assert got["c", q] is None
 
 
+def test_changed_rules_give_another_state(tmp_path):
+    for name in prepared.RULES:
+        path = tmp_path / name if name.endswith(".py") else tmp_path / name / "one.py"
+        path.parent.mkdir(exist_ok=True)
+        path.write_text("LIMIT = 1\n")
+    states = {prepared.rules_state(tmp_path)}
+    for path in tmp_path.rglob("*.py"):
+        path.write_text("LIMIT = 2\n")
+        states.add(prepared.rules_state(tmp_path))
+    (tmp_path / "functions" / "notes.txt").write_text("no rule")
+    assert prepared.rules_state(tmp_path) in states and len(states) == 5
+
+
 def test_an_export_is_cleaned_once_until_it_changes(spark, small_dir):
     export = new_path(spark, "export")
     raw = supply_lines(spark, small_dir)
