@@ -1,8 +1,8 @@
 """Profiling of the raw export: shape, schema, missing values, repeats and cleaning audit.
 
 Every per-column statistic comes from one aggregate over the scan, so the number of passes
-does not grow with the number of columns. Repeats are counted by grouping on every column,
-the only whole-row shuffle here.
+does not grow with the number of columns. Repeats are counted by grouping the rows that may have
+copies on every column, the only whole-row shuffle here.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderlens.columns import COST_COLUMNS
 from orderlens.operators.cleaning import fill_unknown_text, positive_costs, standardize_missing
 from orderlens.operators.distribution import describe
+from orderlens.operators.shared_keys import count_copies
 
 
 def profile_shape(raw: DataFrame) -> DataFrame:
@@ -53,8 +54,7 @@ def profile_nulls(raw: DataFrame) -> DataFrame:
 
 def profile_duplicates(raw: DataFrame) -> DataFrame:
     """Rows that repeat an earlier row over all columns; k copies count k - 1."""
-    std = standardize_missing(raw)
-    groups = std.groupBy(*std.columns).agg(F.count(F.lit(1)).alias("k"))
+    groups = count_copies(standardize_missing(raw), "k")
     return groups.agg(F.coalesce(F.sum(F.col("k") - 1), F.lit(0)).cast("bigint").alias("n_duplicates"))
 
 
@@ -95,13 +95,8 @@ def _audit_groups(raw: DataFrame, cost_columns: list[str] = COST_COLUMNS) -> tup
     std = standardize_missing(raw)
     has_costs = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cost_columns])
     missing = std.where(~has_costs)
-    groups = (
-        std.where(has_costs)
-        .transform(fill_unknown_text)
-        .groupBy(*std.columns)
-        .agg(F.count(F.lit(1)).alias("k"))
-        .withColumn("positive", positive_costs(cost_columns))
-    )
+    filled = std.where(has_costs).transform(fill_unknown_text)
+    groups = count_copies(filled, "k").withColumn("positive", positive_costs(cost_columns))
     return missing, groups
 
 
