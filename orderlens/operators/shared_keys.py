@@ -40,6 +40,12 @@ def split_shared(df: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFram
 def count_copies(df: DataFrame, name: str) -> DataFrame:
     """The distinct rows of ``df`` (null equals null), with the number of copies of each."""
     alone, shared = split_shared(df, df.columns)
-    return alone.withColumn(name, F.lit(1).cast("bigint")).union(
+    # Grouping makes -0.0 and 0.0 one value, 0.0; rows that are not grouped get it too.
+    zeros = {
+        f.name: F.when(F.col(f.name) == 0, F.lit(0).cast(f.dataType)).otherwise(F.col(f.name))
+        for f in df.schema.fields
+        if f.dataType.typeName() in ("double", "float")
+    }
+    return alone.withColumns({**zeros, name: F.lit(1).cast("bigint")}).union(
         shared.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))
     )
