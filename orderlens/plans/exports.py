@@ -11,6 +11,7 @@ from orderlens.plans import reports
 
 SAMPLE_SIZE = 1000
 SAMPLE_SEED = 42
+ROWS_PER_FILE = 100_000
 
 # CSV conventions of the export: quotes doubled inside quoted fields, spaces kept, null as an
 # empty field, timestamps to the second.
@@ -41,9 +42,12 @@ def sample_rows(df: DataFrame, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED, ke
     return ranked.drop("__draw", *([key] if key else []))
 
 
-def export_csv(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a folder of UTF-8 CSV files with a header; return it read back, typed."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+def export_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Write ``df`` as a folder of UTF-8 CSV files with a header; return it read back, typed.
+
+    Fields may hold line breaks, so a file is read by one task; ``rows_per_file`` bounds its size.
+    """
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).option("maxRecordsPerFile", rows_per_file).csv(path)
     return read_csv_export(df.sparkSession, path, df.schema)
 
 

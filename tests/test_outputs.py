@@ -126,3 +126,10 @@ def test_dashboard_reports_written(spark, small_dir):
     assert got["monthly_kpi"] == jobs.monthly_kpi(spark, small_dir).count()
     assert got["category_cost_summary"] == jobs.category_summary(spark, small_dir).count()
     assert len(got) == 6
+
+
+def test_csv_export_has_files_of_bounded_size(spark):
+    df = spark.range(0, 25, 1, 1).withColumn("text", F.lit("two\nlines"))
+    back = exports.export_csv(df, new_path(spark, "csv"), rows_per_file=10)
+    assert len(back.inputFiles()) == 3
+    assert sorted(r["id"] for r in back.collect()) == list(range(25))
