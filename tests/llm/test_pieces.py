@@ -49,8 +49,23 @@ def test_columns_hold_ids_and_texts(spark, library):
     texts = [None, "", "a b", " a  b\n", "é▁x", "a b", "word " * 3000]
     rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id bigint, text string, ids string")
     found = rows.withColumn("piece_ids", pieces.encoded(spark, "text", MODEL))
-    found = found.withColumn("again", pieces.decoded(spark, "piece_ids", MODEL)).orderBy("doc_id").collect()
+    found = found.withColumn("again", pieces.decoded(spark, "piece_ids", MODEL))
+    found = found.withColumn("both", pieces.encoded_and_decoded(spark, "text", MODEL)).orderBy("doc_id").collect()
+    assert [tuple(r.both) for r in found] == [(r.piece_ids, r.again) for r in found]
     assert [r.piece_ids for r in found] == [library.encode(t or "", add_eos=True) for t in texts]
     assert [r.again for r in found] == [library.decode(library.encode(t or "")) for t in texts]
     empty = rows.limit(0).select(pieces.encoded(spark, "text", MODEL, mark_end=False).alias("ids"))
     assert empty.collect() == []
+
+
+def test_frequent_words_stay_known_while_others_come_and_go(library, monkeypatch):
+    monkeypatch.setattr(pieces, "_WORDS_KEPT", 20)
+    coder, split = pieces.PieceCoder(pieces.SharedCoder(MODEL).model), []
+    search = coder.split
+    monkeypatch.setattr(coder, "split", lambda word: split.append(word) or search(word))
+    for number in range(300):
+        other = "".join(chr(97 + int(digit)) for digit in f"{number:03}")
+        text = f"often {other}"
+        assert coder.encode(text) == library.encode(text)
+        assert len(coder) + len(coder._older) <= 20
+    assert split.count("▁often") == 1
