@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from orderlens import jobs
@@ -66,6 +67,24 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark):
     assert target.read().count() == 200
 
 
+def test_a_merge_writes_its_buckets_without_sorting_rows(spark, monkeypatch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before, during = spark.conf.get(setting), []
+    write = DataFrameWriter.parquet
+
+    def watched(writer, *args, **kwargs):
+        during.append(int(spark.conf.get(setting)))
+        return write(writer, *args, **kwargs)
+
+    batch = spark.createDataFrame([("a", i, 1.0, _day(1)) for i in range(50)], SCHEMA)
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    target = MergeTarget(spark, new_path(spark, "merged"), batch.schema, "id", "at", buckets=16)
+    target.merge(batch)
+    assert during == [16]
+    assert spark.conf.get(setting) == before
+    assert target.read().count() == 50
+
+
 def test_yearly_batches_end_in_the_current_lines(spark, small_dir):
     lines = tables.supply_lines(spark, small_dir)
     root = new_path(spark, "merged")
