@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.numeric import money_sum
 from orderlens.operators.joins import broadcast_if_small
+from orderlens.session import materialize
 
 FORECAST_YEAR = 2024
 
@@ -81,12 +82,14 @@ def shipping_quotes(
     of the mode's earlier orders. An order without a bill has no billed cost and teaches nothing.
     """
     billed = charges.where("amount is not null").groupBy("order_id").agg(money_sum("amount").alias("actual_cost"))
-    placed = (
+    joined = (
         orders.where("first_order_date is not null")
         .select("order_id", "shipping_mode", "first_order_date")
         .join(units, "order_id")
         .join(billed, "order_id", "left")
     )
+    # The rate cards, the mean and the quotes each read these rows; lines and bills are shuffled once.
+    placed = materialize(joined, "placed_orders")
     start = F.lit(dt.datetime(year, 1, 1))
     known = placed.where((F.col("first_order_date") < start) & F.col("actual_cost").isNotNull())
     rates = known.groupBy(F.col("shipping_mode").alias("mode")).agg(

@@ -43,6 +43,24 @@ def test_quotes_follow_the_rate_card_of_the_mode(spark):
     assert got == {11: (pytest.approx(25.0), 9.0, 19.0), 12: (6.0, 6.0, None), 13: (8.0, 8.0, None)}
 
 
+def test_quotes_read_each_order_once(spark):
+    """Rate cards, the mean and the quotes share one join of orders, units and bills."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    days = [dt.datetime(2023, 5, 1), dt.datetime(2024, 5, 1)]
+    schema = "order_id bigint, shipping_mode string, first_order_date timestamp_ntz"
+    orders = spark.createDataFrame([(i, "Air", days[i % 2]) for i in range(20)], schema)
+    units = spark.range(20).select(F.col("id").alias("order_id"), F.col("id").alias("units"))
+    charges = spark.range(20).select(F.col("id").alias("order_id"), F.lit(2.0).alias("amount"))
+    assert forecasts.shipping_quotes(orders.mapInArrow(counted, schema), units, charges).count() == 10
+    assert read.value == 20
+
+
 def test_a_line_exported_twice_counts_once(spark):
     lines = spark.createDataFrame([(1, 1, 2), (1, 1, 2), (1, 2, None), (2, 3, None)], "order_id int, line_id int, quantity int")
     assert {tuple(r) for r in forecasts.ordered_units(lines).collect()} == {(1, 2), (2, 0)}
